@@ -1,0 +1,5 @@
+"""Reference SQL by query name (DuckDB dialect), for the tests' comparisons."""
+
+from strata.plans import sql
+
+QUERIES: dict[str, str] = {}

@@ -102,6 +102,20 @@ def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).json(path).schema
 
 
+def apply_hints(schema: T.StructType, hints: T.StructType | str | None) -> T.StructType:
+    """Replace the inferred type of each hinted field by the hinted type.
+
+    Useful where the files cannot show a type, e.g. a NaN that a JSON writer
+    quoted as text; fields without a hint keep their inferred type.
+    """
+    if not hints:
+        return schema
+    hint = T.StructType.fromDDL(hints) if isinstance(hints, str) else hints
+    by_name = {f.name: f.dataType for f in hint.fields}
+    return T.StructType([T.StructField(f.name, by_name.get(f.name, f.dataType), True)
+                         for f in schema.fields])
+
+
 def rename_sanitised(df: DataFrame, keep: tuple[str, ...] = (CORRUPT_COLUMN,)) -> DataFrame:
     """Rename every top-level column to its bronze name; reject collisions."""
     names = [c if c in keep else n for c, n in zip(df.columns, sanitize_names(df.columns))]

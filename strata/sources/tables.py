@@ -127,7 +127,8 @@ def replace_table(spark: SparkSession, table: str, query: DataFrame,
     """
     _check_ident(table)
     root = (location_root or database_location(spark, table)).rstrip("/")
-    location = f"{root}/{table.split('.')[-1]}/version={uuid.uuid4().hex[:12]}"
+    # A sibling of any managed folder, so dropping the old table never touches it.
+    location = f"{root}/{table.split('.')[-1]}__version_{uuid.uuid4().hex[:12]}"
     writer = query.write.mode("errorifexists").format("parquet")
     if partition_columns:
         writer = writer.partitionBy(*partition_columns)

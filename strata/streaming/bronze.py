@@ -114,14 +114,16 @@ def ingest_json(spark: SparkSession, landing_path: str, target_path: str, checkp
                 schema: T.StructType | str | None = None, ingestion_date="path",
                 max_files_per_trigger: int | None = None, trigger: str = "availableNow",
                 partition_by: list[str] | None = None, keep_corrupt: bool = True,
-                with_file_name: bool = False) -> IngestResult:
+                with_file_name: bool = False,
+                schema_hints: T.StructType | str | None = None) -> IngestResult:
     """Append a folder of JSON-lines files (gzip allowed) to a bronze Parquet table.
 
     Without ``schema`` the types are inferred over all lines with raw field
     names, then names are sanitised (two raw names that sanitise alike are an
     error). Lines that are not valid JSON keep their text in
     ``_corrupt_record``. A declared ``schema`` is used as given: no inference,
-    undeclared fields ignored, no renaming.
+    undeclared fields ignored, no renaming. ``schema_hints`` fixes the type of
+    the named raw fields while the rest is still inferred.
     """
     declared = schema is not None and not (isinstance(schema, T.StructType) and not schema.fields)
     if declared:
@@ -129,7 +131,7 @@ def ingest_json(spark: SparkSession, landing_path: str, target_path: str, checkp
         stream = files.stream_files(spark, "json", landing_path, read_schema,
                                     {"recursiveFileLookup": "true"}, max_files_per_trigger)
     else:
-        raw = files.infer_json_schema(spark, landing_path)
+        raw = files.apply_hints(files.infer_json_schema(spark, landing_path), schema_hints)
         if not keep_corrupt:
             raw = T.StructType([f for f in raw.fields if f.name != files.CORRUPT_COLUMN])
         stream = files.stream_files(spark, "json", landing_path, raw,
@@ -145,3 +147,32 @@ def ingest_json(spark: SparkSession, landing_path: str, target_path: str, checkp
     name = f"bronze_{(table or 'json').replace('.', '_')}"
     batches = _append(spark, stream, target_path, checkpoint_path, table, name, trigger, partition_by)
     return IngestResult(table, target_path, [], batches)
+
+
+def ingest_json_batches(spark: SparkSession, landing_path: str, target_path: str,
+                        log_path: str, checkpoint_path: str, schema: T.StructType | None = None,
+                        ingestion_date="path", max_files_per_trigger: int | None = 1,
+                        trigger: str = "availableNow") -> IngestResult:
+    """JSON-lines ingest that also records which files each micro-batch read.
+
+    Each micro-batch ``b`` overwrites its own folders, ``<target>/batch_id=b``
+    and ``<log>/batch_id=b`` (the latter holding ``file_name`` and ``rows``),
+    so a batch replayed after a failure replaces rather than duplicates its
+    output.
+    """
+    raw = schema or files.infer_json_schema(spark, landing_path)
+    stream = files.stream_files(spark, "json", landing_path, raw,
+                                {"recursiveFileLookup": "true",
+                                 "columnNameOfCorruptRecord": files.CORRUPT_COLUMN},
+                                max_files_per_trigger)
+    stream = files.rename_sanitised(stream).withColumn("_source_file", F.col("_metadata.file_path"))
+    stream = files.stamp_ingestion_date(stream, ingestion_date)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.drop("_source_file").write.mode("overwrite").parquet(f"{target_path}/batch_id={batch_id}")
+        batch.groupBy(F.col("_source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows")) \
+            .write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(apply_batch)
+    query = runner.run(writer, "bronze_json_batches", checkpoint_path, trigger)
+    return IngestResult(None, target_path, [], _batch_log(query))

@@ -27,30 +27,28 @@ def start(writer: DataStreamWriter, name: str, checkpoint: str, trigger: str = "
 
 
 def run(writer: DataStreamWriter, name: str, checkpoint: str, trigger: str = "availableNow",
-        path: str | None = None, idle_batches: int = 2, poll_seconds: float = 0.5,
+        path: str | None = None, poll_seconds: float = 0.5,
         timeout_seconds: float | None = None) -> StreamingQuery:
     """Run a stream until it has drained what is available, then return it stopped.
 
-    For a processing-time trigger the query is stopped once ``idle_batches``
-    consecutive progress reports show no input rows and no new data.
+    For a processing-time trigger the query is stopped once at least one
+    micro-batch has completed, no batch is running and the source reports no
+    further data.
     """
     query = start(writer, name, checkpoint, trigger, path)
     if trigger in ("availableNow", "once"):
         query.awaitTermination()
         return query
     deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
-    idle = 0
-    seen = None
     while query.isActive:
         if query.exception() is not None:
             break
-        progress = query.lastProgress
-        if progress is not None and progress.get("batchId") != seen:
-            seen = progress.get("batchId")
-            idle = idle + 1 if progress.get("numInputRows", 0) == 0 else 0
-            if idle >= idle_batches and not query.status.get("isDataAvailable", False):
-                query.stop()
-                break
+        status = query.status
+        drained = (query.lastProgress is not None and not status.get("isDataAvailable", False)
+                   and not status.get("isTriggerActive", False))
+        if drained:
+            query.stop()
+            break
         if deadline is not None and time.monotonic() > deadline:
             query.stop()
             break

@@ -121,14 +121,17 @@ def silver_facts(transactions: DataFrame, reports: DataFrame, nulls: str = "drop
 def label_facts_stream(spark: SparkSession, source: DataFrame, reports: DataFrame,
                        target_path: str, checkpoint_path: str, table: str | None = None,
                        nulls: str = "drop", trigger: str = "availableNow",
-                       name: str | None = None) -> str:
+                       name: str | None = None, before_sink=None) -> str:
     """Append labelled silver transactions from a bronze stream (see module docs).
 
     ``reports`` is a batch DataFrame over the bronze reports table; its plan
     is re-executed for every micro-batch, so each batch sees the reports
-    delivered by then.
+    delivered by then. ``before_sink`` optionally transforms the labelled
+    stream just before it is written (for audit columns or checks).
     """
     joined = silver_facts(source, reports, nulls)
+    if before_sink is not None:
+        joined = before_sink(joined)
     if table:
         ensure_table(spark, table, joined.schema, target_path)
     elif not path_exists(spark, target_path):
