@@ -112,16 +112,22 @@ def clean_facts(transactions: DataFrame, nulls: str = "drop") -> DataFrame:
     return clean_records(drop_corrupt(transactions), nulls=nulls, kind="fact")
 
 
-def silver_facts(transactions: DataFrame, reports: DataFrame, nulls: str = "drop") -> DataFrame:
-    """Cleaned, deduplicated transactions labelled with cleaned reports, plus deltas."""
-    return balance_deltas(label_transactions(clean_facts(transactions, nulls),
-                                             clean_reports(reports, nulls)))
+def silver_facts(transactions: DataFrame, reports: DataFrame, nulls: str = "drop",
+                 reports_cleaned: bool = False) -> DataFrame:
+    """Cleaned, deduplicated transactions labelled with cleaned reports, plus deltas.
+
+    Pass ``reports_cleaned=True`` for a report snapshot that is already clean:
+    cleaning it again would drop reports whose date failed to parse.
+    """
+    labels = reports if reports_cleaned else clean_reports(reports, nulls)
+    return balance_deltas(label_transactions(clean_facts(transactions, nulls), labels))
 
 
 def label_facts_stream(spark: SparkSession, source: DataFrame, reports: DataFrame,
                        target_path: str, checkpoint_path: str, table: str | None = None,
                        nulls: str = "drop", trigger: str = "availableNow",
-                       name: str | None = None, before_sink=None) -> str:
+                       name: str | None = None, before_sink=None,
+                       reports_cleaned: bool = False) -> str:
     """Append labelled silver transactions from a bronze stream (see module docs).
 
     ``reports`` is a batch DataFrame over the bronze reports table; its plan
@@ -129,7 +135,7 @@ def label_facts_stream(spark: SparkSession, source: DataFrame, reports: DataFram
     delivered by then. ``before_sink`` optionally transforms the labelled
     stream just before it is written (for audit columns or checks).
     """
-    joined = silver_facts(source, reports, nulls)
+    joined = silver_facts(source, reports, nulls, reports_cleaned)
     if before_sink is not None:
         joined = before_sink(joined)
     if table:
