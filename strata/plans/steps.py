@@ -180,6 +180,7 @@ def stream_static_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transaction stream with every distinct row passed on exactly once."""
     base = new_run_dir(spark, "stream_dedup")
+    runner.prefer_rocksdb_state(spark)
     bronze = M.bronze_from_tables(tables_dir)
     stream = C.distinct_rows(C.drop_audit_column(stream_table(spark, bronze.transactions)))
     writer = stream.writeStream.format("parquet").outputMode("append")

@@ -64,6 +64,7 @@ def hourly_volume(silver: DataFrame, allowed_lateness: str = "61 days") -> DataF
 def hourly_volume_stream(spark: SparkSession, silver_stream: DataFrame, target_root: str,
                          checkpoint_path: str, allowed_lateness: str = "61 days",
                          trigger: str = "availableNow") -> DataFrame:
+    runner.prefer_rocksdb_state(spark)
     agg = hourly_volume(silver_stream, allowed_lateness)
     table = SnapshotTable(spark, target_root)
     table.create(spark.createDataFrame([], agg.schema).schema)

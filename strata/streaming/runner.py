@@ -11,8 +11,21 @@ from __future__ import annotations
 
 import time
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless the
+    session already chose a provider: deduplication state grows with the data
+    and would not fit in executor heap. A query restarted from a checkpoint keeps
+    the provider recorded there."""
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+
 
 def start(writer: DataStreamWriter, name: str, checkpoint: str, trigger: str = "availableNow",
           path: str | None = None) -> StreamingQuery:

@@ -16,6 +16,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +82,7 @@ def upsert_dimension_stream(spark: SparkSession, source: DataFrame, target_root:
     """
     clean = clean_dimension(source, nulls)
     if stateful_dedup:
+        runner.prefer_rocksdb_state(spark)
         clean = clean.dropDuplicates([c for c in clean.columns if c != AUDIT_COLUMN])
     target = SnapshotTable(spark, target_root, table)
     schema_df = reduce_dimension(clean_dimension(spark.createDataFrame([], source.schema), nulls),
@@ -132,9 +134,18 @@ def label_facts_stream(spark: SparkSession, source: DataFrame, reports: DataFram
 
     ``reports`` is a batch DataFrame over the bronze reports table; its plan
     is re-executed for every micro-batch, so each batch sees the reports
-    delivered by then. ``before_sink`` optionally transforms the labelled
-    stream just before it is written (for audit columns or checks).
+    delivered by then. For a draining run (``availableNow``/``once``) the
+    reports are cleaned once, before the stream starts, into a snapshot beside
+    the checkpoint folder, so micro-batches scan clean reports instead of
+    re-cleaning (filtering and deduplicating) the whole report table each time.
+    ``before_sink`` optionally transforms the labelled stream just before it is
+    written (for audit columns or checks).
     """
+    runner.prefer_rocksdb_state(spark)
+    if not reports_cleaned and trigger in ("availableNow", "once"):
+        snapshot = f"{checkpoint_path.rstrip('/')}.reports/{uuid.uuid4().hex[:12]}"
+        clean_reports(reports, nulls).write.parquet(snapshot)
+        reports, reports_cleaned = spark.read.parquet(snapshot), True
     joined = silver_facts(source, reports, nulls, reports_cleaned)
     if before_sink is not None:
         joined = before_sink(joined)
