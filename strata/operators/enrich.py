@@ -2,7 +2,7 @@
 
 Join strategy
 -------------
-* The country dimension is a fixed reference list (a few hundred rows). It is
+* The country dimension is a fixed list (a few hundred rows). It is
   broadcast only after its row count has been checked against
   ``max_broadcast_rows``; above that bound the join is left to the planner
   (sort-merge with adaptive skew handling).

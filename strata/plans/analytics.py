@@ -138,3 +138,23 @@ def approx_distinct_customers_by_country(spark: SparkSession, tables_dir: str) -
 def amount_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of amount per type in silver."""
     return amount_quantiles_by_type_report(steps.silver_transactions(spark, tables_dir))
+
+
+def corridor_fraud_trend_report(gold: DataFrame) -> DataFrame:
+    """Weekly (Monday-start, UTC) volume and fraud rate per origin/destination pair.
+
+    Rows without a transaction date are left out; a corridor appears in every
+    week it has transactions.
+    """
+    day = utc_date(F.col("transaction_date"))
+    rows = gold.where(F.col("transaction_date").isNotNull()).withColumn("week", F.date_trunc("week", day).cast("date"))
+    out = rows.groupBy("countryOrig", "countryDest", "week").agg(
+        F.count(F.lit(1)).alias("transactions"), _fraud_count().alias("frauds"),
+        F.sum("amount").alias("amount_total"))
+    return out.select("countryOrig", "countryDest", "week", "transactions", "frauds",
+                      _rate("frauds", "transactions").alias("fraud_rate"), "amount_total")
+
+
+def corridor_fraud_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly fraud rate per corridor, to spot corridors turning risky."""
+    return corridor_fraud_trend_report(M.gold_table(spark, tables_dir))

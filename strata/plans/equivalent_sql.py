@@ -1,4 +1,4 @@
-"""Reference SQL by query name (DuckDB dialect over the feed tables as views).
+"""Equivalent SQL by query name (DuckDB dialect over the feed tables as views).
 
 Only queries whose result can be stated exactly have an entry; approximate,
 learned and file-format queries are checked by their own laws in the tests.
@@ -62,4 +62,6 @@ QUERIES: dict[str, str] = {
     "table_stream_read": sql.TRANSACTION_AMOUNTS_SQL,
     "incremental_resume": sql.TRANSACTION_RESUME_SQL,
     "register_table": sql.REGISTER_TABLE_SQL,
+    "corridor_fraud_trend": sql.CORRIDOR_FRAUD_TREND_SQL,
+    "customer_version_history": sql.CUSTOMER_VERSION_HISTORY_SQL,
 }

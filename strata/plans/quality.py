@@ -229,3 +229,32 @@ def late_report_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     start = table.write(daily_silver(tx, rp).drop("_txn_day"), 0)
     filled = table.write(backfill_reports(start, clean_reports(rp)), 1)
     return filled.select("id", "customer_id", "amount", "is_fraud", "report_date", "reporter", "case_ref")
+
+
+def version_history(customers: DataFrame, key: str = "id", sequence=("last_update_date",)) -> DataFrame:
+    """Every distinct clean version of each key with its validity interval.
+
+    A version is valid from the day it was first delivered until the next
+    version's first day (``valid_to`` NULL for the current one; equal days give
+    an empty interval). Versions first delivered on the same day are ordered by
+    ``sequence``, then the remaining columns, so the last of them is current. The
+    window is per key over its few versions.
+    """
+    from pyspark.sql import Window
+    clean = first_arrivals(clean_with_day(customers, kind="dimension"))
+    body = [c for c in clean.columns if c not in (key, AUDIT_COLUMN)]
+    rest = [c for c in body if c not in sequence]
+    order = [F.col(AUDIT_COLUMN)] + [F.col(c) for c in sequence] + [F.col(c) for c in rest]
+    w = Window.partitionBy(key).orderBy(*order)
+    nxt = F.lead(AUDIT_COLUMN).over(w)
+    out = clean.select(key, *body, F.col(AUDIT_COLUMN).alias("valid_from"),
+                       F.row_number().over(w).alias("version"), nxt.alias("_next"))
+    out = out.withColumn("valid_to", F.col("_next"))
+    last = F.max("version").over(Window.partitionBy(key))
+    return out.withColumn("is_current", F.col("version") == last).drop("_next") \
+        .withColumn("version", F.col("version").cast("int"))
+
+
+def customer_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type-2 history of customer versions from the bronze customer feed."""
+    return version_history(read_feed(spark, tables_dir, "bank_customers"))

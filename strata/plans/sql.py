@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning, silver and gold results.
+"""Equivalent SQL (DuckDB dialect) for the cleaning, silver and gold results.
 
 These statements restate, over the raw feed tables registered as views under
 their own names, what the Spark jobs compute. The tests run them in DuckDB
@@ -424,3 +424,20 @@ FROM (SELECT ({marker}) AS m, ({null}) AS n, ({bad}) AS b FROM {feed})
 
 
 CLEANING_LOSS_REPORT_SQL = " UNION ALL ".join(_loss(f) for f in _FEED_CLEAN)
+
+# Weekly volume and fraud rate per corridor.
+CORRIDOR_FRAUD_TREND_SQL = f"""
+SELECT countryOrig, countryDest, CAST(date_trunc('week', transaction_date) AS DATE) AS week,
+       count(*) AS transactions, count(*) FILTER (WHERE is_fraud) AS frauds,
+       (count(*) FILTER (WHERE is_fraud))::DOUBLE / count(*) AS fraud_rate, sum(amount) AS amount_total
+FROM {_GOLD} WHERE transaction_date IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+# Every distinct clean customer version with its validity interval.
+CUSTOMER_VERSION_HISTORY_SQL = f"""
+WITH v AS (SELECT {_CUST_COLS}, min(ingestion_date) AS valid_from FROM ({CLEAN_CUSTOMERS_DAY_SQL}) GROUP BY ALL)
+SELECT {_CUST_COLS}, valid_from, CAST(row_number() OVER w AS INTEGER) AS version,
+       lead(valid_from) OVER w AS valid_to, row_number() OVER w = count(*) OVER (PARTITION BY id) AS is_current
+FROM v WINDOW w AS (PARTITION BY id ORDER BY valid_from, last_update_date, name, email, segment, country,
+                    creation_date)
+"""

@@ -1,8 +1,8 @@
-"""Every library query with an exact reference statement equals it at sf0.01."""
+"""Every library query with an exact SQL statement equals it at sf0.01."""
 
 import pytest
 
-from strata.plans import analytics, landing, quality, reference_sql, steps, streams
+from strata.plans import analytics, landing, quality, equivalent_sql, steps, streams
 from tests.compare import diff, duck, rows_of_df, rows_of_sql
 
 LIBRARY_QUERIES = {
@@ -51,6 +51,8 @@ LIBRARY_QUERIES = {
     "late_report_backfill": quality.late_report_backfill,
     "csv_header_check": landing.csv_header_check,
     "malformed_json_quarantine": landing.malformed_json_quarantine,
+    "corridor_fraud_trend": analytics.corridor_fraud_trend,
+    "customer_version_history": quality.customer_version_history,
 }
 
 
@@ -60,7 +62,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(LIBRARY_QUERIES))
-def test_query_equals_reference_sql(spark, sf001, con, name):
+def test_query_equals_equivalent_sql(spark, sf001, con, name):
     got = rows_of_df(LIBRARY_QUERIES[name](spark, sf001))
-    want = rows_of_sql(con, reference_sql.QUERIES[name])
+    want = rows_of_sql(con, equivalent_sql.QUERIES[name])
     assert not diff(got, want), diff(got, want)
