@@ -95,10 +95,15 @@ def infer_csv_schema(spark: SparkSession, path: str, exclude_files=(), **options
     return reader.option("recursiveFileLookup", "true").csv(path).schema
 
 
-def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
+def infer_json_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> T.StructType:
     """Schema inferred from every JSON line: the type covering all values of
-    each field, plus ``_corrupt_record`` when some line is not valid JSON."""
-    return spark.read.option("recursiveFileLookup", "true") \
+    each field, plus ``_corrupt_record`` when some line is not valid JSON.
+
+    Inference is a distributed pass over the folder; ``sampling_ratio`` below 1
+    reads only that fraction of lines for it (every line is still ingested),
+    which bounds the extra pass on very large landing folders.
+    """
+    return spark.read.option("recursiveFileLookup", "true").option("samplingRatio", sampling_ratio) \
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).json(path).schema
 
 

@@ -115,7 +115,8 @@ def ingest_json(spark: SparkSession, landing_path: str, target_path: str, checkp
                 max_files_per_trigger: int | None = None, trigger: str = "availableNow",
                 partition_by: list[str] | None = None, keep_corrupt: bool = True,
                 with_file_name: bool = False,
-                schema_hints: T.StructType | str | None = None) -> IngestResult:
+                schema_hints: T.StructType | str | None = None,
+                sampling_ratio: float = 1.0) -> IngestResult:
     """Append a folder of JSON-lines files (gzip allowed) to a bronze Parquet table.
 
     Without ``schema`` the types are inferred over all lines with raw field
@@ -131,7 +132,7 @@ def ingest_json(spark: SparkSession, landing_path: str, target_path: str, checkp
         stream = files.stream_files(spark, "json", landing_path, read_schema,
                                     {"recursiveFileLookup": "true"}, max_files_per_trigger)
     else:
-        raw = files.apply_hints(files.infer_json_schema(spark, landing_path), schema_hints)
+        raw = files.apply_hints(files.infer_json_schema(spark, landing_path, sampling_ratio), schema_hints)
         if not keep_corrupt:
             raw = T.StructType([f for f in raw.fields if f.name != files.CORRUPT_COLUMN])
         stream = files.stream_files(spark, "json", landing_path, raw,
