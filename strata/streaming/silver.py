@@ -125,6 +125,26 @@ def silver_facts(transactions: DataFrame, reports: DataFrame, nulls: str = "drop
     return balance_deltas(label_transactions(clean_facts(transactions, nulls), labels))
 
 
+def snapshot_clean_reports(spark: SparkSession, reports: DataFrame, checkpoint_path: str,
+                           table: str | None, nulls: str = "drop"):
+    """Clean the reports once and store them beside the checkpoint.
+
+    With a catalog ``table`` the snapshot is a bucketed table on ``id`` with as
+    many buckets as the session's shuffle partitions, so each micro-batch's join
+    shuffles only the batch, never the reports. Returns the snapshot frame and
+    the temporary catalog name to drop after the run (its files stay).
+    """
+    location = f"{checkpoint_path.rstrip('/')}.reports/{uuid.uuid4().hex[:12]}"
+    clean = clean_reports(reports, nulls)
+    if not table:
+        clean.write.parquet(location)
+        return spark.read.parquet(location), None
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"{table}__reports_{uuid.uuid4().hex[:8]}"
+    clean.write.bucketBy(buckets, "id").sortBy("id").option("path", location).saveAsTable(name)
+    return spark.table(name), name
+
+
 def label_facts_stream(spark: SparkSession, source: DataFrame, reports: DataFrame,
                        target_path: str, checkpoint_path: str, table: str | None = None,
                        nulls: str = "drop", trigger: str = "availableNow",
@@ -136,16 +156,17 @@ def label_facts_stream(spark: SparkSession, source: DataFrame, reports: DataFram
     is re-executed for every micro-batch, so each batch sees the reports
     delivered by then. For a draining run (``availableNow``/``once``) the
     reports are cleaned once, before the stream starts, into a snapshot beside
-    the checkpoint folder, so micro-batches scan clean reports instead of
-    re-cleaning (filtering and deduplicating) the whole report table each time.
+    the checkpoint folder (see ``snapshot_clean_reports``), so micro-batches
+    scan clean, bucketed reports instead of re-cleaning (filtering and
+    deduplicating) and re-shuffling the whole report table each time.
     ``before_sink`` optionally transforms the labelled stream just before it is
     written (for audit columns or checks).
     """
     runner.prefer_rocksdb_state(spark)
+    snapshot_table = None
     if not reports_cleaned and trigger in ("availableNow", "once"):
-        snapshot = f"{checkpoint_path.rstrip('/')}.reports/{uuid.uuid4().hex[:12]}"
-        clean_reports(reports, nulls).write.parquet(snapshot)
-        reports, reports_cleaned = spark.read.parquet(snapshot), True
+        reports, snapshot_table = snapshot_clean_reports(spark, reports, checkpoint_path, table, nulls)
+        reports_cleaned = True
     joined = silver_facts(source, reports, nulls, reports_cleaned)
     if before_sink is not None:
         joined = before_sink(joined)
@@ -156,6 +177,8 @@ def label_facts_stream(spark: SparkSession, source: DataFrame, reports: DataFram
     writer = joined.writeStream.format("parquet").outputMode("append")
     runner.run(writer, name or f"silver_{table or 'facts'}".replace(".", "_"),
                checkpoint_path, trigger, path=target_path)
+    if snapshot_table:
+        spark.sql(f"DROP TABLE IF EXISTS {snapshot_table}")
     if table:
         register_table(spark, table, target_path)
     return target_path
