@@ -220,14 +220,22 @@ def backfill_reports(silver: DataFrame, reports: DataFrame, key: str = "id") ->
 
 
 def late_report_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver after daily runs, with late fraud reports applied by the backfill."""
-    from strata.sources.tables import SnapshotTable
-    from strata.workspace import new_run_dir
+    """Silver after daily runs, with late fraud reports applied by the backfill.
+
+    The relabelled silver is written as a new snapshot version and gold is
+    rebuilt from it, so gold labels become current without rerunning silver.
+    """
+    from strata.operators.enrich import gold_transactions
+    from strata.sources.tables import SnapshotTable, replace_table
+    layout = M.Layout.fresh(spark, "late_report_backfill")
     tx = read_feed(spark, tables_dir, "bank_transactions")
     rp = read_feed(spark, tables_dir, "fraud_reports")
-    table = SnapshotTable(spark, f"{new_run_dir(spark, 'late_report_backfill')}/silver_transactions")
+    table = SnapshotTable(spark, layout.data(M.SILVER_TRANSACTIONS), layout.table(M.SILVER_TRANSACTIONS))
     start = table.write(daily_silver(tx, rp).drop("_txn_day"), 0)
     filled = table.write(backfill_reports(start, clean_reports(rp)), 1)
+    replace_table(spark, layout.table(M.GOLD),
+                  gold_transactions(filled, steps.customers_dimension(spark, tables_dir),
+                                    steps.countries_dimension(spark, tables_dir)))
     return filled.select("id", "customer_id", "amount", "is_fraud", "report_date", "reporter", "case_ref")
 
 
