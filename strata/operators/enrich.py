@@ -54,8 +54,7 @@ def label_transactions(transactions: DataFrame, reports: DataFrame, key: str = "
     Works with a streaming left side and a static right side (the report
     snapshot is re-read for every micro-batch).
     """
-    joined = transactions.join(reports, on=key, how="left")
-    return joined
+    return transactions.join(reports, on=key, how="left")
 
 
 def role_columns(countries: DataFrame, role: str) -> DataFrame:

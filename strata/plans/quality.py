@@ -16,7 +16,7 @@ from strata.operators.clean import AUDIT_COLUMN, clean_records, date_columns
 from strata.operators.enrich import REPORT_COLUMNS, balance_deltas
 from strata.plans import medallion as M
 from strata.plans import steps
-from strata.streaming.silver import clean_facts, clean_reports, silver_facts
+from strata.streaming.silver import clean_reports, silver_facts
 from strata.workspace import read_feed
 
 # Feeds whose rows are dimension versions: a date that fails to parse removes the row.

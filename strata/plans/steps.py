@@ -20,8 +20,8 @@ from strata.sources.files import stream_table
 from strata.sources.tables import ensure_table as create_if_absent
 from strata.sources.tables import replace_table as replace
 from strata.streaming import runner
-from strata.streaming.silver import (clean_facts, clean_reports, dimension_batch,
-                                     label_facts_stream, reduce_dimension, clean_dimension,
+from strata.streaming.silver import (clean_dimension, clean_reports, dimension_batch,
+                                     label_facts_stream, reduce_dimension,
                                      replay_dimension_stateful)
 from strata.workspace import new_run_dir, read_feed
 

@@ -3,7 +3,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.functions.columns import sanitize_name, sanitize_names
 from strata.operators import clean as C

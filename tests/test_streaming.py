@@ -8,11 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.clean import clean_records
 from strata.sources import files as SF
 from strata.sources.tables import SnapshotTable
 from strata.streaming import bronze as B
-from strata.streaming import runner
 from strata.streaming.silver import label_facts_stream, upsert_dimension_stream
 
 

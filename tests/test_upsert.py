@@ -2,7 +2,6 @@
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from strata.operators.upsert import latest_per_key, merge_by_key, upsert
 
