@@ -1,8 +1,8 @@
 """Reports over the gold and silver tables.
 
 Each ``*_report`` function takes a DataFrame (gold or silver) so it can run
-on a published copy as well; the ``(spark, tables_dir)`` entry points build
-gold from the feed tables first. All are single hash aggregations with
+on a published copy as well; the ``(spark, tables_dir)`` entry points first
+rebuild silver and gold from the feed tables in batch. All are single hash aggregations with
 partial aggregation before the shuffle, so a customer or country holding a
 large share of rows is pre-aggregated in every task rather than gathered.
 """
@@ -102,37 +102,37 @@ def amount_quantiles_by_type_report(silver: DataFrame, accuracy: int = QUANTILE_
 
 def fraud_rate_by_corridor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions, frauds and amounts per origin/destination country pair."""
-    return fraud_rate_by_corridor_report(M.gold_table(spark, tables_dir))
+    return fraud_rate_by_corridor_report(M.gold_table(spark, tables_dir, rebuild=True))
 
 
 def fraud_rate_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions, frauds and amounts per transaction type."""
-    return fraud_rate_by_type_report(M.gold_table(spark, tables_dir))
+    return fraud_rate_by_type_report(M.gold_table(spark, tables_dir, rebuild=True))
 
 
 def fraud_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers, transactions and frauds per customer segment."""
-    return fraud_rate_by_segment_report(M.gold_table(spark, tables_dir))
+    return fraud_rate_by_segment_report(M.gold_table(spark, tables_dir, rebuild=True))
 
 
 def daily_fraud_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume, amount, frauds and customers per UTC day of the transaction."""
-    return daily_fraud_summary_report(M.gold_table(spark, tables_dir))
+    return daily_fraud_summary_report(M.gold_table(spark, tables_dir, rebuild=True))
 
 
 def customer_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity profile of each customer in gold."""
-    return customer_risk_profile_report(M.gold_table(spark, tables_dir))
+    return customer_risk_profile_report(M.gold_table(spark, tables_dir, rebuild=True))
 
 
 def top_customers_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred customers with the largest total amount."""
-    return top_customers_by_volume_report(M.gold_table(spark, tables_dir))
+    return top_customers_by_volume_report(M.gold_table(spark, tables_dir, rebuild=True))
 
 
 def approx_distinct_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct paying customers per origin country."""
-    return approx_distinct_customers_by_country_report(M.gold_table(spark, tables_dir))
+    return approx_distinct_customers_by_country_report(M.gold_table(spark, tables_dir, rebuild=True))
 
 
 def amount_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,4 +157,4 @@ def corridor_fraud_trend_report(gold: DataFrame) -> DataFrame:
 
 def corridor_fraud_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly fraud rate per corridor, to spot corridors turning risky."""
-    return corridor_fraud_trend_report(M.gold_table(spark, tables_dir))
+    return corridor_fraud_trend_report(M.gold_table(spark, tables_dir, rebuild=True))

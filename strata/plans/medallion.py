@@ -135,7 +135,34 @@ def bronze_from_tables(tables_dir: str) -> BronzeLocations:
     return BronzeLocations(**{k: feed_path(tables_dir, v) for k, v in FEED_TABLES.items()})
 
 
-def gold_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run silver and gold over the feed tables in ``tables_dir``; return the gold table."""
+def rebuild_silver(spark: SparkSession, bronze: BronzeLocations, layout: Layout) -> None:
+    """Batch reprocessing: recompute the three silver tables from all bronze rows.
+
+    The same operators as the streaming jobs run on batch frames, giving the
+    tables a single streaming run over the same bronze would give, without
+    per-query streaming overhead. The tables are written for batch readers; a
+    layout rebuilt this way is not resumed by the streaming jobs.
+    """
+    from strata.sources.tables import SnapshotTable
+    from strata.streaming.silver import dimension_batch, silver_facts
+    SnapshotTable(spark, layout.data(SILVER_COUNTRIES), layout.table(SILVER_COUNTRIES)).write(
+        dimension_batch(spark.read.parquet(bronze.countries)), 0)
+    SnapshotTable(spark, layout.data(SILVER_CUSTOMERS), layout.table(SILVER_CUSTOMERS)).write(
+        dimension_batch(spark.read.parquet(bronze.customers), sequence=CUSTOMER_SEQUENCE), 0)
+    SnapshotTable(spark, layout.data(SILVER_TRANSACTIONS), layout.table(SILVER_TRANSACTIONS)).write(
+        silver_facts(spark.read.parquet(bronze.transactions), spark.read.parquet(bronze.reports)), 0)
+
+
+def gold_table(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
+    """Silver and gold over the feed tables in ``tables_dir``; returns the gold table.
+
+    By default silver is built by the streaming jobs; ``rebuild=True`` recomputes
+    it in batch (same result for one run over all deliveries, less overhead),
+    which is what the reports over gold use.
+    """
     layout = Layout.fresh(spark, "gold")
-    return gold_from_bronze(spark, bronze_from_tables(tables_dir), layout)
+    bronze = bronze_from_tables(tables_dir)
+    if rebuild:
+        rebuild_silver(spark, bronze, layout)
+        return build_gold(spark, layout)
+    return gold_from_bronze(spark, bronze, layout)

@@ -96,5 +96,5 @@ def score(model: PipelineModel, gold: DataFrame) -> DataFrame:
 
 def fraud_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the fraud classifier on gold and score the held-out fifth of the ids."""
-    gold = M.gold_table(spark, tables_dir)
+    gold = M.gold_table(spark, tables_dir, rebuild=True)
     return train_and_score(gold, f"{new_run_dir(spark, 'fraud_model')}/model")
