@@ -97,7 +97,8 @@ def fill_numeric(df: DataFrame, value: float = 0, nulls: bool = True) -> DataFra
     Text, dates, booleans, structs and arrays are untouched.
     """
     if nulls:
-        return df.na.fill(value, subset=numeric_columns(df)) if numeric_columns(df) else df
+        cols = numeric_columns(df)
+        return df.na.fill(value, subset=cols) if cols else df
     floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))]
     if not floats:
         return df

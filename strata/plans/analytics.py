@@ -158,3 +158,42 @@ def corridor_fraud_trend_report(gold: DataFrame) -> DataFrame:
 def corridor_fraud_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly fraud rate per corridor, to spot corridors turning risky."""
     return corridor_fraud_trend_report(M.gold_table(spark, tables_dir, rebuild=True))
+
+
+def device_fraud_profile_report(gold: DataFrame) -> DataFrame:
+    """Volume and fraud rate per device channel and operating system.
+
+    A transaction without a device (or without one of its fields) forms its
+    own group with NULL in that field.
+    """
+    out = gold.groupBy(F.col("device.channel").alias("channel"), F.col("device.os").alias("os")).agg(
+        F.count(F.lit(1)).alias("transactions"), _fraud_count().alias("frauds"),
+        F.sum("amount").alias("amount_total"))
+    return out.select("channel", "os", "transactions", "frauds",
+                      _rate("frauds", "transactions").alias("fraud_rate"), "amount_total")
+
+
+def device_fraud_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rate per device channel and operating system in gold."""
+    return device_fraud_profile_report(M.gold_table(spark, tables_dir, rebuild=True))
+
+
+def report_latency_report(silver: DataFrame) -> DataFrame:
+    """Per reporter: labelled silver rows and the days from transaction to report.
+
+    Only rows with both dates count towards the day statistics; all labelled
+    rows count in ``reports``.
+    """
+    rows = silver.where(F.col("reporter").isNotNull())
+    days = F.datediff(utc_date(F.col("report_date")), utc_date(F.col("transaction_date")))
+    out = rows.select("reporter", days.alias("_d")).groupBy("reporter").agg(
+        F.count(F.lit(1)).alias("reports"), F.count("_d").alias("dated_reports"),
+        F.avg("_d").alias("mean_days"), F.min("_d").cast("int").alias("min_days"),
+        F.max("_d").cast("int").alias("max_days"))
+    return out
+
+
+def report_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after a transaction each reporter's fraud reports arrive."""
+    from strata.plans.quality import silver_batch
+    return report_latency_report(silver_batch(spark, tables_dir))

@@ -64,4 +64,6 @@ QUERIES: dict[str, str] = {
     "register_table": sql.REGISTER_TABLE_SQL,
     "corridor_fraud_trend": sql.CORRIDOR_FRAUD_TREND_SQL,
     "customer_version_history": sql.CUSTOMER_VERSION_HISTORY_SQL,
+    "device_fraud_profile": sql.DEVICE_FRAUD_PROFILE_SQL,
+    "report_latency_profile": sql.REPORT_LATENCY_PROFILE_SQL,
 }

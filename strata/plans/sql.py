@@ -441,3 +441,20 @@ SELECT {_CUST_COLS}, valid_from, CAST(row_number() OVER w AS INTEGER) AS version
 FROM v WINDOW w AS (PARTITION BY id ORDER BY valid_from, last_update_date, name, email, segment, country,
                     creation_date)
 """
+
+# Volume and fraud rate per device channel and operating system.
+DEVICE_FRAUD_PROFILE_SQL = f"""
+SELECT device.channel AS channel, device.os AS os, count(*) AS transactions,
+       count(*) FILTER (WHERE is_fraud) AS frauds,
+       (count(*) FILTER (WHERE is_fraud))::DOUBLE / count(*) AS fraud_rate, sum(amount) AS amount_total
+FROM {_GOLD} GROUP BY 1, 2
+"""
+
+# Days from transaction to report, per reporter, over labelled silver rows.
+REPORT_LATENCY_PROFILE_SQL = f"""
+SELECT reporter, count(*) AS reports, count(d) AS dated_reports, avg(d) AS mean_days,
+       CAST(min(d) AS INTEGER) AS min_days, CAST(max(d) AS INTEGER) AS max_days
+FROM (SELECT reporter, date_diff('day', CAST(transaction_date AS DATE), CAST(report_date AS DATE)) AS d
+      FROM ({SILVER_TRANSACTIONS_SQL}) WHERE reporter IS NOT NULL)
+GROUP BY reporter
+"""

@@ -53,6 +53,8 @@ LIBRARY_QUERIES = {
     "malformed_json_quarantine": landing.malformed_json_quarantine,
     "corridor_fraud_trend": analytics.corridor_fraud_trend,
     "customer_version_history": quality.customer_version_history,
+    "device_fraud_profile": analytics.device_fraud_profile,
+    "report_latency_profile": analytics.report_latency_profile,
 }
 
 
