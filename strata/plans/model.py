@@ -83,7 +83,7 @@ def train_and_score(gold: DataFrame, model_path: str) -> DataFrame:
     feats = features(gold)
     train = feats.where(~is_holdout())
     model = build_pipeline().fit(train)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     return score(PipelineModel.load(model_path), gold.where(is_holdout()))
 
 

@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,6 +125,8 @@ def replace_table(spark: SparkSession, table: str, query: DataFrame,
     The result is first written in full to a new folder, so the query may read
     the table being replaced and a failed write leaves the old table intact.
     Only then is the old entry dropped and the name bound to the new folder.
+    Tables this function creates are bound to their folder (external), so
+    dropping them later removes no files.
     """
     _check_ident(table)
     root = (location_root or database_location(spark, table)).rstrip("/")
@@ -141,9 +144,11 @@ def replace_table(spark: SparkSession, table: str, query: DataFrame,
 class SnapshotTable:
     """A Parquet table kept as numbered, complete snapshot directories.
 
-    ``<root>/v=<n>/`` holds version ``n``; a version counts only once its
-    ``_SUCCESS`` marker exists. The catalog name, if any, is repointed to the
-    newest finished version after each write.
+    ``<root>/v=<n>.<attempt>/`` holds one attempt at version ``n``; an attempt
+    counts only once its ``_SUCCESS`` marker exists, and the newest finished
+    attempt of a version wins. A replayed batch therefore writes a new attempt
+    beside any partial one from a crashed run; nothing is overwritten or
+    deleted. The catalog name, if any, is repointed after each write.
     """
 
     def __init__(self, spark: SparkSession, root: str, table: str | None = None):
@@ -151,27 +156,30 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.table = _check_ident(table) if table else None
 
-    def _versions(self) -> list[int]:
+    def _finished(self) -> list[tuple[int, str, str]]:
+        """``(version, attempt, folder)`` of every finished attempt, oldest attempt first."""
         out = []
         for name in list_dirs(self.spark, self.root):
-            if name.startswith("v=") and name[2:].isdigit():
-                if path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                    out.append(int(name[2:]))
+            number, _, attempt = name[2:].partition(".")
+            if name.startswith("v=") and number.isdigit() and attempt and \
+                    path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                out.append((int(number), attempt, name))
         return sorted(out)
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:010d}"
+    def _latest(self, below: int | None = None) -> tuple[int, str, str] | None:
+        done = [a for a in self._finished() if below is None or a[0] < below]
+        return done[-1] if done else None
 
     def latest_version(self, below: int | None = None) -> int | None:
-        vs = [v for v in self._versions() if below is None or v < below]
-        return vs[-1] if vs else None
+        found = self._latest(below)
+        return None if found is None else found[0]
 
     def exists(self) -> bool:
-        return self.latest_version() is not None
+        return self._latest() is not None
 
     def read(self, below: int | None = None) -> DataFrame | None:
-        v = self.latest_version(below)
-        return None if v is None else self.spark.read.parquet(self.version_path(v))
+        found = self._latest(below)
+        return None if found is None else self.spark.read.parquet(f"{self.root}/{found[2]}")
 
     def create(self, schema: T.StructType) -> None:
         """Write an empty version 0 if the table has no version yet."""
@@ -179,9 +187,10 @@ class SnapshotTable:
             self.write(self.spark.createDataFrame([], schema), 0)
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
-        """Write ``df`` as ``version`` (replacing an unfinished or replayed one) and publish it."""
-        path = self.version_path(version)
-        df.write.mode("overwrite").parquet(path)
+        """Write ``df`` as a new attempt at ``version`` and publish it."""
+        # Attempt ids start with the write time, so a later attempt sorts last.
+        path = f"{self.root}/v={version:010d}.{time.time_ns():016x}{uuid.uuid4().hex[:6]}"
+        df.write.mode("errorifexists").parquet(path)
         if self.table:
             if self.spark.catalog.tableExists(self.table):
                 self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION '{_quote_path(path)}'")

@@ -10,6 +10,7 @@ existing table stops the run before anything is written.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,10 +157,11 @@ def ingest_json_batches(spark: SparkSession, landing_path: str, target_path: str
                         trigger: str = "availableNow") -> IngestResult:
     """JSON-lines ingest that also records which files each micro-batch read.
 
-    Each micro-batch ``b`` overwrites its own folders, ``<target>/batch_id=b``
-    and ``<log>/batch_id=b`` (the latter holding ``file_name`` and ``rows``),
-    so a batch replayed after a failure replaces rather than duplicates its
-    output.
+    Each micro-batch writes its rows to a new attempt folder under ``target_path``
+    and then appends ``(batch_id, file_name, rows, data_path)`` to the log at
+    ``log_path``; the log entry is the attempt's commit. A batch replayed after
+    a crash writes a new attempt, nothing is overwritten, and ``read_batches``
+    keeps one committed attempt per batch.
     """
     raw = schema or files.infer_json_schema(spark, landing_path)
     stream = files.stream_files(spark, "json", landing_path, raw,
@@ -170,10 +172,26 @@ def ingest_json_batches(spark: SparkSession, landing_path: str, target_path: str
     stream = files.stamp_ingestion_date(stream, ingestion_date)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.drop("_source_file").write.mode("overwrite").parquet(f"{target_path}/batch_id={batch_id}")
-        batch.groupBy(F.col("_source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows")) \
-            .write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        data_path = f"{target_path.rstrip('/')}/batch-{batch_id:010d}-{uuid.uuid4().hex[:12]}"
+        batch.drop("_source_file").write.mode("errorifexists").parquet(data_path)
+        (batch.groupBy(F.col("_source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
+         .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "file_name", "rows",
+                 F.lit(data_path).alias("data_path"))
+         .write.mode("append").parquet(log_path))
 
     writer = stream.writeStream.foreachBatch(apply_batch)
     query = runner.run(writer, "bronze_json_batches", checkpoint_path, trigger)
     return IngestResult(None, target_path, [], _batch_log(query))
+
+
+def read_batches(spark: SparkSession, log_path: str) -> tuple[DataFrame, DataFrame]:
+    """``(log, rows)`` of a per-batch ingest: one committed attempt per batch.
+
+    The attempt list is one row per micro-batch, so it is small enough to
+    collect and hand to the Parquet reader as paths.
+    """
+    log = spark.read.parquet(log_path)
+    chosen = log.groupBy("batch_id").agg(F.max("data_path").alias("data_path"))
+    log = log.join(chosen, ["batch_id", "data_path"], "left_semi").dropDuplicates(["batch_id", "file_name"])
+    paths = [r.data_path for r in chosen.select("data_path").collect()]
+    return log.drop("data_path"), spark.read.parquet(*paths)
