@@ -9,6 +9,7 @@ reported and skipped instead of being silently misbound.
 from __future__ import annotations
 
 import posixpath
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,6 +154,7 @@ def stream_table(spark: SparkSession, location: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if fs.exists(p) and fs.getFileStatus(p).isFile():
-        reader = reader.option("pathGlobFilter", posixpath.basename(location.rstrip("/")))
+        name = posixpath.basename(location.rstrip("/"))
+        reader = reader.option("pathGlobFilter", re.sub(r"([\\\[\]{}*?])", r"\\\1", name))
         return reader.parquet(posixpath.dirname(location.rstrip("/")))
     return reader.parquet(location)
