@@ -86,7 +86,8 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     parts = rows.groupBy("part").agg(F.sum(F.size("ids").cast("bigint")).alias("part_ids"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per part
     starts = parts.select("part", F.coalesce(F.sum("part_ids").over(before), F.lit(0)).alias("part_start"))
-    return rows.join(starts, "part").select(
+    # One short row per file that the writer made: small enough for every task at any corpus size.
+    return rows.join(F.broadcast(starts), "part").select(
         "doc_id", (F.col("part_start") + F.col("part_offset")).alias("start"), "ids")
 
 
