@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import merge_replay, quality_votes, source_mix, token_store
+from strata.llm import (
+    language_filters, merge_replay, minhash_groups, quality_votes, source_mix, token_store, toxicity_neighbours)
 from strata.llm.tables import saved
 from strata.workspace import new_run_dir, read_feed
 
@@ -46,3 +47,30 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     measured = saved(quality_votes.measure(docs).drop("text"), "quality-measures")
     return quality_votes.judge(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def _fold(folds: int, of: int) -> Column:
+    """Whether a document belongs to fold ``of`` by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == of, F.lit(False))
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = read_feed(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    model = language_filters.learn(docs.where(~_fold(5, 0)))
+    return language_filters.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", _fold(5, 0).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs = read_feed(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = read_feed(spark, sf_dir, "labels").select("doc_id", "toxic")
+    index = toxicity_neighbours.learn(docs.join(labels.where(~_fold(3, 1)), "doc_id"))
+    return toxicity_neighbours.score(docs, index).select(
+        "doc_id", _fold(3, 1).alias("held_out"), "score", "predicted", "evidence")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose shingle sets overlap by 85 per cent or more."""
+    return minhash_groups.near_duplicate_groups(read_feed(spark, sf_dir, "documents"), threshold=85)
