@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    language_filters, merge_replay, minhash_groups, quality_votes, source_mix, token_store, toxicity_neighbours)
+    embedding_graph, language_filters, merge_replay, minhash_groups, ngram_automaton, quality_votes, source_mix,
+    token_store, toxicity_neighbours)
 from strata.llm.tables import saved
 from strata.workspace import new_run_dir, read_feed
 
@@ -74,3 +75,15 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose shingle sets overlap by 85 per cent or more."""
     return minhash_groups.near_duplicate_groups(read_feed(spark, sf_dir, "documents"), threshold=85)
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings with one label and a cosine of 0.93 or more."""
+    return embedding_graph.near_duplicate_vectors(read_feed(spark, sf_dir, "embeddings"), threshold=0.93)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of four fifths of them, beside a plain word-frequency score."""
+    docs = read_feed(spark, sf_dir, "documents").select("doc_id", "text", (~_fold(5, 1)).alias("training"))
+    return ngram_automaton.score_documents(docs).select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
