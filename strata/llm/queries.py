@@ -38,7 +38,7 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the weighted mix of all sources takes."""
     docs = read_feed(spark, sf_dir, "documents")
     sizes = docs.select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size"))
-    return source_mix.plan_copies(saved(sizes, "document-sizes")).select(
+    return source_mix.plan_copies(saved(sizes, "document-sizes"), size="size").select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
 
 

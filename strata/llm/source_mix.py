@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.tables import saved
+from strata.llm.tables import renamed, saved
 
 #: Expected copies are whole multiples of 1 / _UNIT, which keeps long sums exact.
 _UNIT = 1 << 20
@@ -48,16 +48,15 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share
 
 
 def plan_copies(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, cap: float = 2.0,
-                seed: int = 17, spread: int = 64) -> DataFrame:
+                seed: int = 17, spread: int = 64, size: str | None = None) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` (of the source) and ``copies`` (0 to ``cap`` rounded up).
 
-    ``docs`` has ``doc_id``, ``source`` and ``text`` or a ready ``size``; other columns stay, and those that are
-    added replace their namesakes. NULL sources form one source; NULL and empty texts have size 0. Repeated rows are
+    ``docs`` has ``doc_id``, ``source`` and ``text``, or the column ``size`` names if sizes are at hand. Other columns
+    stay, and those that are added replace their namesakes. NULL sources form one source; NULL and empty texts have size 0. Repeated rows are
     separate documents. The same rows and ``seed`` give the same mix. A source is ranked in blocks by size and
     a hash of the id (``spread`` per size class), so no task holds a whole source.
     """
-    if "size" not in docs.columns:
-        docs = docs.withColumn("size", word_count(F.col("text")))
+    docs = docs.withColumn("size", F.col(size) if size else word_count(F.col("text")))
     keys = ["source", "mix_class", "mix_salt"]
     docs = (docs.drop("source_size", "target", "copies")
             .withColumn("mix_class", F.floor(8 * F.log2(F.col("size") + 1)).cast("int"))
@@ -65,22 +64,22 @@ def plan_copies(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
     blocks = saved(docs.groupBy(*keys).agg(F.count("*").alias("docs"), F.sum("size").alias("words")), "mix-blocks")
     targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, cap)
     before = Window.partitionBy("source").orderBy("mix_class", "mix_salt").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (blocks.withColumn("block_start", F.coalesce(F.sum("docs").over(before), F.lit(0)))
+    starts = (blocks.withColumn("mix_start", F.coalesce(F.sum("docs").over(before), F.lit(0)))
               .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-              .select(*(F.col(k).alias(f"b_{k}") for k in keys), "block_start", "source_size", "target"))
+              .select(*(F.col(k).alias(f"mix_of_{k}") for k in keys), "mix_start", "source_size", "target"))
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("size", "doc_id")) - 1
     ranked = docs.withColumn("mix_rank", rank)
-    on = [F.col(k).eqNullSafe(F.col(f"b_{k}")) for k in keys]
+    on = [F.col(k).eqNullSafe(F.col(f"mix_of_{k}")) for k in keys]
     rate = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") * _UNIT)).otherwise(0)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(_UNIT))
-    reached = offset + (F.col("block_start") + F.col("mix_rank")) * rate
+    reached = offset + (F.col("mix_start") + F.col("mix_rank")) * rate
     copies = F.shiftright(reached + rate, 20) - F.shiftright(reached, 20)
     return (ranked.join(starts, on).withColumn("copies", copies.cast("int"))
-            .drop("mix_class", "mix_salt", "mix_rank", "block_start", *(f"b_{k}" for k in keys)))
+            .drop("mix_class", "mix_salt", "mix_rank", "mix_start", *(f"mix_of_{k}" for k in keys)))
 
 
 def mix_sources(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus itself: each row of ``docs`` as often as ``plan_copies`` says, with the columns of ``docs``."""
-    planned = plan_copies(docs, **settings)
-    return (planned.where("copies > 0").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*docs.columns))
+    docs, columns = renamed(docs, ["doc_id", "source", "text"])
+    planned = plan_copies(docs, **settings).where("copies > 0")
+    return planned.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*columns)
