@@ -137,9 +137,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_grams(words: np.ndarray, levels: list[np.ndarray]):
     """Count n-grams one longer than ``levels`` have; both ends of each must be frequent themselves."""
 
+    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["gram", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.empty(0, np.int64)]
         for batch in batches:
-            for piece in text_slices(batch, limit=16 << 20):
+            for piece in text_slices(batch):
                 tokens, at = _tokens(piece.column("text"))
                 word = _find(words, tokens)
                 first = np.zeros(len(tokens), bool)
@@ -150,8 +155,12 @@ def _count_grams(words: np.ndarray, levels: list[np.ndarray]):
                     key = np.where((before >= 0) & (gram >= 0) & ~first, before * len(words) + word, -1)
                     if kept is not None:
                         gram = _find(kept, key)
-                keys, n = np.unique(key[key >= 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n.astype(np.int64))], ["gram", "n"])
+                parts.append(key[key >= 0].astype(np.int64))
+                if sum(map(len, parts)) > 1 << 21:
+                    yield counted(parts)
+                    parts = parts[:1]
+        yield counted(parts)
+
     return run
 
 
