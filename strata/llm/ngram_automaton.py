@@ -204,7 +204,7 @@ def _automaton(training: DataFrame, counts: DataFrame, order: int, word_share: f
 
 
 def score_documents(docs: DataFrame, order: int = 3, word_share: float = 1e-5, gram_share: float = 1e-6,
-                    slice_bytes: int = 16 << 20) -> DataFrame:
+                    slice_bytes: int = 8 << 20) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``, ``training``) by a model of those with ``training``.
 
     Gives ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (each
