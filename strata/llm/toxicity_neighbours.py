@@ -77,7 +77,7 @@ class ExampleIndex:
             for place, weight in vector:
                 weights[place, k] = weight
         pad = lambda values: np.pad(np.array(values, np.int64), (0, weights.shape[1] - len(values)))
-        return ExampleIndex(terms, idf, weights, weights.reshape(len(terms), -1, _BLOCK).max(2), pad([n[v] for v in entries]),
+        return ExampleIndex(terms, idf, weights, weights.reshape(len(terms), weights.shape[1] // _BLOCK, _BLOCK).max(2), pad([n[v] for v in entries]),
                             pad([toxic[v] for v in entries]), pad([ids[v] for v in entries]), plain_rate)
 
     def vote(self, vector: tuple[tuple[int, float], ...], k: int) -> tuple[float, list[int]]:
