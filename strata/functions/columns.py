@@ -15,16 +15,22 @@ from pyspark.sql import types as T
 # Text dates in every feed use this pattern (month first, 24-hour clock).
 DATE_PATTERN = "MM-dd-yyyy HH:mm:ss"
 
-# Bronze column names: each space becomes "_", each "(" and ")" is removed;
-# every other character, case included, is kept.
-_NAME_REPLACEMENTS = {" ": "_", "(": "", ")": ""}
+# Raw names become bronze names by one translation: characters of the first text turn into those of the
+# second, and characters without a partner go. All others stay, case included.
+RAW_CHARACTERS, BRONZE_CHARACTERS = " ()", "_"
 
 _MICROS_PER_DAY = 86_400_000_000
 
 
+def sanitized_column(raw_name: Column | str) -> Column:
+    """Bronze names of a column of raw CSV header or JSON field names."""
+    return F.translate(raw_name, RAW_CHARACTERS, BRONZE_CHARACTERS)
+
+
 def sanitize_name(name: str) -> str:
-    """Bronze name of a raw CSV header or JSON field name."""
-    return "".join(_NAME_REPLACEMENTS.get(ch, ch) for ch in name)
+    """Bronze name of one raw name."""
+    kept = len(BRONZE_CHARACTERS)
+    return name.translate(str.maketrans(RAW_CHARACTERS[:kept], BRONZE_CHARACTERS, RAW_CHARACTERS[kept:]))
 
 
 def sanitize_names(names: Iterable[str]) -> list[str]:

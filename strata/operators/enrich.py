@@ -88,42 +88,31 @@ def join_countries(facts: DataFrame, countries: DataFrame, max_broadcast_rows: i
 
 
 def hot_keys(facts: DataFrame, key: str, fraction: float) -> list:
-    """Keys holding more than ``fraction`` of the non-NULL fact rows.
+    """Keys holding more than ``fraction`` of the fact rows, at most ``1 / fraction`` of them.
 
-    The per-key counts are a partial-then-final aggregate; at most
-    ``1 / fraction`` keys can qualify, so the list returned is bounded.
+    Reads only the key column, and partial counts keep the shuffle small.
     """
+    threshold = max(1, int(facts.count() * fraction))
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    if total == 0:
-        return []
-    threshold = max(1, int(total * fraction))
-    rows = counts.where(F.col("count") > threshold).select(key).limit(int(1 / fraction) + 1).collect()
-    return [r[0] for r in rows]
+    return [row[0] for row in counts.where(F.col("count") > threshold).select(key).collect()]
 
 
 def skew_split_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                    how: str = "inner", hot_key_fraction: float | None = 0.01) -> DataFrame:
-    """Equi-join that routes heavily repeated fact keys through a broadcast.
+                    how: str = "inner", hot_key_fraction: float | None = 0.01, pieces: int = 64) -> DataFrame:
+    """Equi-join that spreads heavily repeated fact keys over ``pieces`` tasks.
 
-    Rows whose key is hot are joined against a broadcast of only the hot keys'
-    dimension rows (bounded by the hot-key count times the rows per key);
-    the rest use a normal shuffle join. With ``hot_key_fraction=None`` this is
-    a plain join left to the planner and its adaptive skew handling.
+    Rows of a hot key get a piece number by a hash of the row, and only that key's dimension rows are repeated for
+    every piece. Facts are scanned once. With ``hot_key_fraction=None`` this is a plain join left to the planner.
     """
-    if hot_key_fraction is None:
-        return facts.join(dim, facts[fact_key] == dim[dim_key], how)
-    hot = hot_keys(facts, fact_key, hot_key_fraction)
+    hot = [] if hot_key_fraction is None else hot_keys(facts, fact_key, hot_key_fraction)
     if not hot:
         return facts.join(dim, facts[fact_key] == dim[dim_key], how)
-    is_hot = F.col(fact_key).isin(hot)
-    hot_facts = facts.where(is_hot)
-    cold_facts = facts.where(~is_hot | F.col(fact_key).isNull())
-    hot_dim = F.broadcast(dim.where(F.col(dim_key).isin(hot)))
-    cold_dim = dim.where(~F.col(dim_key).isin(hot) | F.col(dim_key).isNull())
-    hot_part = hot_facts.join(hot_dim, hot_facts[fact_key] == hot_dim[dim_key], how)
-    cold_part = cold_facts.join(cold_dim, cold_facts[fact_key] == cold_dim[dim_key], how)
-    return hot_part.unionByName(cold_part)
+    row = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in facts.columns)), F.lit(pieces)).cast("int")
+    left = facts.withColumn("_piece", F.when(F.col(fact_key).isin(hot), row).otherwise(0))
+    last = F.when(F.col(dim_key).isin(hot), pieces - 1).otherwise(0)
+    right = dim.withColumn("_of_piece", F.explode(F.sequence(F.lit(0), last)))
+    return left.join(right, (left[fact_key] == right[dim_key]) & (left["_piece"] == right["_of_piece"]), how) \
+        .drop("_piece", "_of_piece")
 
 
 def check_shared_columns(left: DataFrame, right: DataFrame, allowed: Sequence[str] = ("id",)) -> None:
@@ -150,8 +139,8 @@ def gold_transactions(silver_transactions: DataFrame, customers: DataFrame, coun
     t_cols = [c for c in silver_transactions.columns if c not in ("countryOrig", "countryDest", "is_fraud")]
     c_cols = [c for c in customers.columns if c != "id"]
     cust = customers.withColumnRenamed("id", "_c_id")
-    joined = join_countries(silver_transactions, countries, max_broadcast_rows)
-    joined = skew_split_join(joined, cust, "customer_id", "_c_id", "inner", hot_key_fraction)
+    joined = skew_split_join(silver_transactions, cust, "customer_id", "_c_id", "inner", hot_key_fraction)
+    joined = join_countries(joined, countries, max_broadcast_rows)
     flag = fraud_flag_column(F.col("is_fraud"), silver_transactions.schema["is_fraud"].dataType)
     roles = [tgt.format(role=r) for r in ("Orig", "Dest") for _, tgt in _ROLE_ATTRIBUTES]
     return joined.select(*t_cols, *c_cols, flag.alias("is_fraud"), *roles)

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.columns import sanitized_column
 from strata.workspace import read_feed
 
 # Commas that separate CSV fields: those followed by an even number of quotes.
 _CSV_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_PROBE_SCHEMA = T.StructType([T.StructField("_probe", T.StringType()),
-                              T.StructField("_corrupt_record", T.StringType())])
+_PROBE_SCHEMA = T.ArrayType(T.StructType([T.StructField("_probe", T.StringType())]))
 
 
 def header_check(lines: DataFrame) -> DataFrame:
@@ -30,14 +30,14 @@ def header_check(lines: DataFrame) -> DataFrame:
 def malformed_json_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not one valid JSON object.
 
-    The JSON parser runs JVM-side through ``from_json``; a line that parses
-    to an object (whatever its field types) is valid.
+    A line is parsed as the only element of an array, so text after the object, a second object,
+    single quotes and ``NaN`` all make it malformed.
     """
     trimmed = F.trim(F.col("line"))
-    parsed = F.from_json(F.col("line"), _PROBE_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    is_object = trimmed.startswith("{")
-    bad = (trimmed != "") & (~is_object | parsed.isNull() | parsed["_corrupt_record"].isNotNull())
+    parsed = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), _PROBE_SCHEMA,
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    one_object = trimmed.startswith("{") & F.coalesce(F.size(parsed) == 1, F.lit(False))
+    bad = (trimmed != "") & ~one_object
     return lines.where(bad).select("file_name", "line_no", "line")
 
 
@@ -61,7 +61,7 @@ def json_field_names(json_lines: DataFrame) -> DataFrame:
 
 def sanitized(names: DataFrame) -> DataFrame:
     """``raw_name`` to ``clean_name``: spaces to ``_``, parentheses removed."""
-    return names.distinct().select("raw_name", F.translate("raw_name", " ()", "_").alias("clean_name"))
+    return names.distinct().select("raw_name", sanitized_column("raw_name").alias("clean_name"))
 
 
 def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:

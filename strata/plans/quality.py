@@ -177,9 +177,9 @@ def daily_silver(transactions: DataFrame, reports: DataFrame) -> DataFrame:
 
 def report_gaps(transactions: DataFrame, reports: DataFrame) -> DataFrame:
     """Ids first processed with no report, for which a fraud report exists."""
-    txn = first_arrivals(clean_with_day(transactions)).groupBy("id") \
+    txn = clean_with_day(transactions).groupBy("id") \
         .agg(F.min(AUDIT_COLUMN).alias("txn_ingestion_date"))
-    rep = first_arrivals(clean_with_day(reports)).groupBy("id").agg(
+    rep = clean_with_day(reports).groupBy("id").agg(
         F.min(AUDIT_COLUMN).alias("_any_day"),
         F.min(F.when(F.col("is_fraud") != 0, F.col(AUDIT_COLUMN))).alias("report_ingestion_date"))
     j = txn.join(rep, "id")
@@ -242,25 +242,20 @@ def late_report_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def version_history(customers: DataFrame, key: str = "id", sequence=("last_update_date",)) -> DataFrame:
     """Every distinct clean version of each key with its validity interval.
 
-    A version is valid from the day it was first delivered until the next
-    version's first day (``valid_to`` NULL for the current one; equal days give
-    an empty interval). Versions first delivered on the same day are ordered by
-    ``sequence``, then the remaining columns, so the last of them is current. The
-    window is per key over its few versions.
+    A version is valid from the day of its delivery until the next different one (``valid_to`` NULL for the current
+    one; equal days give an empty interval), so a version that returns opens a new interval. Versions of one day are
+    ordered by ``sequence``, then the remaining columns; the last of all is current. The window is per key over its
+    few deliveries.
     """
     from pyspark.sql import Window
-    clean = first_arrivals(clean_with_day(customers, kind="dimension"))
+    clean = clean_with_day(customers, kind="dimension").distinct()
     body = [c for c in clean.columns if c not in (key, AUDIT_COLUMN)]
     rest = [c for c in body if c not in sequence]
-    order = [F.col(AUDIT_COLUMN)] + [F.col(c) for c in sequence] + [F.col(c) for c in rest]
-    w = Window.partitionBy(key).orderBy(*order)
-    nxt = F.lead(AUDIT_COLUMN).over(w)
-    out = clean.select(key, *body, F.col(AUDIT_COLUMN).alias("valid_from"),
-                       F.row_number().over(w).alias("version"), nxt.alias("_next"))
-    out = out.withColumn("valid_to", F.col("_next"))
-    last = F.max("version").over(Window.partitionBy(key))
-    return out.withColumn("is_current", F.col("version") == last).drop("_next") \
-        .withColumn("version", F.col("version").cast("int"))
+    w = Window.partitionBy(key).orderBy(AUDIT_COLUMN, *sequence, *rest)
+    changed = clean.withColumn("_same", F.struct(*body).eqNullSafe(F.lag(F.struct(*body)).over(w))).where(~F.col("_same"))
+    following = F.lead(AUDIT_COLUMN).over(w)
+    return changed.select(key, *body, F.col(AUDIT_COLUMN).alias("valid_from"), F.row_number().over(w).alias("version"),
+                          following.alias("valid_to"), (F.lead(F.lit(True)).over(w).isNull()).alias("is_current"))
 
 
 def customer_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -433,13 +433,17 @@ SELECT countryOrig, countryDest, CAST(date_trunc('week', transaction_date) AS DA
 FROM {_GOLD} WHERE transaction_date IS NOT NULL GROUP BY 1, 2, 3
 """
 
-# Every distinct clean customer version with its validity interval.
+# Every change of a customer's clean version with its validity interval.
 CUSTOMER_VERSION_HISTORY_SQL = f"""
-WITH v AS (SELECT {_CUST_COLS}, min(ingestion_date) AS valid_from FROM ({CLEAN_CUSTOMERS_DAY_SQL}) GROUP BY ALL)
+WITH v AS (SELECT DISTINCT {_CUST_COLS}, ingestion_date AS valid_from,
+                  md5(CAST(({_CUST_COLS}) AS VARCHAR)) AS version_key FROM ({CLEAN_CUSTOMERS_DAY_SQL})),
+changed AS (SELECT * FROM v WINDOW w AS (PARTITION BY id ORDER BY valid_from, last_update_date, name, email, segment,
+                                         country, creation_date)
+            QUALIFY version_key IS DISTINCT FROM lag(version_key) OVER w)
 SELECT {_CUST_COLS}, valid_from, CAST(row_number() OVER w AS INTEGER) AS version,
        lead(valid_from) OVER w AS valid_to, row_number() OVER w = count(*) OVER (PARTITION BY id) AS is_current
-FROM v WINDOW w AS (PARTITION BY id ORDER BY valid_from, last_update_date, name, email, segment, country,
-                    creation_date)
+FROM changed WINDOW w AS (PARTITION BY id ORDER BY valid_from, last_update_date, name, email, segment, country,
+                          creation_date)
 """
 
 # Volume and fraud rate per device channel and operating system.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,22 +90,21 @@ def infer_csv_schema(spark: SparkSession, path: str, exclude_files=(), **options
     """Schema inferred from every record of the accepted CSV files, with raw header names."""
     from strata.sources.tables import list_files
     reader = spark.read.options(**csv_options(**options)).option("inferSchema", "true")
-    skip = set(exclude_files)
+    # Spark reports a row's file as an escaped URI; a folder listing gives plain paths.
+    skip = {unquote(urlsplit(name).path) for name in exclude_files}
     if skip:
-        files = [f for f in list_files(spark, path) if f not in skip]
+        files = [f for f in list_files(spark, path) if re.sub(r"^[a-zA-Z][\w+.-]*:(//[^/]*)?", "", f) not in skip]
         return reader.csv(files).schema
     return reader.option("recursiveFileLookup", "true").csv(path).schema
 
 
-def infer_json_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> T.StructType:
+def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
     """Schema inferred from every JSON line: the type covering all values of
     each field, plus ``_corrupt_record`` when some line is not valid JSON.
 
-    Inference is a distributed pass over the folder; ``sampling_ratio`` below 1
-    reads only that fraction of lines for it (every line is still ingested),
-    which bounds the extra pass on very large landing folders.
+    Inference is a distributed pass over the folder; a declared schema avoids it.
     """
-    return spark.read.option("recursiveFileLookup", "true").option("samplingRatio", sampling_ratio) \
+    return spark.read.option("recursiveFileLookup", "true")\
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).json(path).schema
 
 

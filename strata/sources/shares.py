@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from strata.sources.tables import _check_ident, _quote_path, replace_table
+from strata.sources.tables import VERSION_MARK, _check_ident, _quote_path, drop_name, replace_table
 
 SHARE_PROPERTY = "strata.share"
 
@@ -25,14 +25,13 @@ def create_share(spark: SparkSession, share: str, location: str | None = None) -
 
 def withdraw(spark: SparkSession, share: str, table: str) -> None:
     """Remove a table from a share; withdrawing an absent table is not an error."""
-    spark.sql(f"DROP TABLE IF EXISTS {_check_ident(share)}.{_check_ident(table.split('.')[-1])}")
+    drop_name(spark, f"{_check_ident(share)}.{_check_ident(table.split('.')[-1])}")
 
 
 def publish(spark: SparkSession, share: str, table: str, location: str | None = None) -> DataFrame:
-    """Create the share if needed, withdraw any earlier copy and add the current table."""
+    """Create the share if needed and put a copy of the current table in place of any earlier one."""
     create_share(spark, share, location)
     name = table.split(".")[-1]
-    withdraw(spark, share, name)
     return replace_table(spark, f"{share}.{name}", spark.table(table), location_root=location)
 
 
@@ -51,7 +50,7 @@ def listing(spark: SparkSession) -> DataFrame:
     for db in spark.catalog.listDatabases():
         if is_share(spark, db.name):
             for t in spark.catalog.listTables(db.name):
-                if not t.isTemporary:
+                if not t.isTemporary and VERSION_MARK not in t.name:
                     rows.append((db.name.lower(), t.name.lower()))
     schema = T.StructType([T.StructField("share_name", T.StringType()),
                            T.StructField("table_name", T.StringType())])

@@ -67,6 +67,10 @@ def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[s
     return sorted(out)
 
 
+#: In the names of folders and tables that hold one version of a replaced table.
+VERSION_MARK = "__version_"
+
+
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the namespace if absent."""
     loc = f" LOCATION '{_quote_path(location)}'" if location else ""
@@ -84,6 +88,11 @@ def register_table(spark: SparkSession, table: str, location: str, fmt: str = "p
         current = spark.table(table).schema
         latest = spark.read.format(fmt).option("mergeSchema", "true").load(location).schema
         extra = [f for f in latest.fields if f.name not in set(current.fieldNames())]
+        if any(latest[f.name].dataType != f.dataType for f in current.fields if f.name in latest.fieldNames()):
+            # A struct gained a field, which an existing entry can't take; its files stay where they are.
+            spark.sql(f"DROP TABLE {table}")
+            register_table(spark, table, location, fmt)
+            return
         if extra:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in extra)
             spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
@@ -102,12 +111,13 @@ def ensure_table(spark: SparkSession, table: str, schema: T.StructType, location
     _check_ident(table)
     if spark.catalog.tableExists(table):
         return
-    if not path_exists(spark, location):
-        writer = spark.createDataFrame([], schema).write.mode("ignore")
-        if partition_columns:
-            writer = writer.partitionBy(*partition_columns)
-        writer.parquet(location)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{_quote_path(location)}'")
+    if not path_exists(spark, location) and not partition_columns:
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(location)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_columns)}) " if partition_columns else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {parts}LOCATION '{_quote_path(location)}'")
+    if partition_columns and path_exists(spark, location):
+        spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
 
 
@@ -124,23 +134,37 @@ def replace_table(spark: SparkSession, table: str, query: DataFrame,
 
     The result is first written in full to a new folder, so the query may read
     the table being replaced and a failed write leaves the old table intact.
-    Only then is the old entry dropped and the name bound to the new folder.
-    Tables this function creates are bound to their folder (external), so
-    dropping them later removes no files.
+    Only then is the name bound to the new folder, as a view, which takes one step: readers
+    find the old rows or the new ones. Only a real table of that name has to be dropped first.
+    Dropping the view later removes no files.
     """
     _check_ident(table)
     root = (location_root or database_location(spark, table)).rstrip("/")
     # A sibling of any managed folder, so dropping the old table never touches it.
-    location = f"{root}/{table.split('.')[-1]}__version_{uuid.uuid4().hex[:12]}"
+    location = f"{root}/{table.split('.')[-1]}{VERSION_MARK}{uuid.uuid4().hex[:12]}"
     writer = query.write.mode("errorifexists").format("parquet")
     if partition_columns:
         writer = writer.partitionBy(*partition_columns)
     writer.save(location)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{_quote_path(location)}'")
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {table}")
+    source = f"parquet.`{location}`"
+    if partition_columns:  # folder names don't tell the types of their values, so a table of this version declares them
+        source = f"{table}{VERSION_MARK}{uuid.uuid4().hex[:12]}"
+        ensure_table(spark, source, query.schema, location, partition_columns)
+    columns = ", ".join(f"`{c}`" for c in query.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {columns} FROM {source}")
     return spark.table(table)
 
 
+def drop_name(spark: SparkSession, table: str) -> None:
+    """Remove a table or view from the catalog, if it is there."""
+    _check_ident(table)
+    if spark.catalog.tableExists(table):
+        kind = "VIEW" if spark.catalog.getTable(table).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {table}")
+
+
 class SnapshotTable:
     """A Parquet table kept as numbered, complete snapshot directories.
 
@@ -151,8 +175,10 @@ class SnapshotTable:
     deleted. The catalog name, if any, is repointed after each write.
     """
 
-    def __init__(self, spark: SparkSession, root: str, table: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, table: str | None = None, hidden: tuple[str, ...] = ()):
+        """Columns in ``hidden`` are stored, but only ``read(everything=True)`` shows them."""
         self.spark = spark
+        self.hidden = hidden
         self.root = root.rstrip("/")
         self.table = _check_ident(table) if table else None
 
@@ -177,9 +203,12 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self._latest() is not None
 
-    def read(self, below: int | None = None) -> DataFrame | None:
+    def read(self, below: int | None = None, everything: bool = False) -> DataFrame | None:
         found = self._latest(below)
-        return None if found is None else self.spark.read.parquet(f"{self.root}/{found[2]}")
+        if found is None:
+            return None
+        rows = self.spark.read.parquet(f"{self.root}/{found[2]}")
+        return rows if everything else rows.drop(*self.hidden)
 
     def create(self, schema: T.StructType) -> None:
         """Write an empty version 0 if the table has no version yet."""
@@ -196,6 +225,8 @@ class SnapshotTable:
                 self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION '{_quote_path(path)}'")
                 self.spark.catalog.refreshTable(self.table)
             else:
-                self.spark.sql(f"CREATE TABLE {self.table} USING parquet "
+                columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields
+                                    if f.name not in self.hidden)
+                self.spark.sql(f"CREATE TABLE {self.table} ({columns}) USING parquet "
                                f"LOCATION '{_quote_path(path)}'")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(path).drop(*self.hidden)

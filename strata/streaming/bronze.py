@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,17 +33,29 @@ class IngestResult:
     batches: list[dict] = field(default_factory=list)
 
 
+def _widens(old: T.DataType, new: T.DataType) -> bool:
+    """Whether files of both types can be read as one table: equal but for fields added to or absent from structs."""
+    if isinstance(old, T.StructType) and isinstance(new, T.StructType):
+        have = {f.name: f.dataType for f in old.fields}
+        return all(f.name not in have or _widens(have[f.name], f.dataType) for f in new.fields)
+    if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
+        return _widens(old.elementType, new.elementType)
+    return old == new
+
+
 def _check_compatible(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Fail if a column already in the bronze table would change type."""
+    """Fail if a column already in the bronze table would change type; structs may gain fields."""
     if not path_exists(spark, path):
         return
     try:
         current = spark.read.option("mergeSchema", "true").parquet(path).schema
-    except Exception:
-        return
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # no file yet
+            return
+        raise
     have = {f.name: f.dataType for f in current.fields}
     for f in schema.fields:
-        if f.name in have and have[f.name] != f.dataType:
+        if f.name in have and not _widens(have[f.name], f.dataType):
             raise ValueError(
                 f"column {f.name!r} arrives as {f.dataType.simpleString()} but bronze holds "
                 f"{have[f.name].simpleString()}; refusing to rewrite existing rows"
@@ -116,8 +129,7 @@ def ingest_json(spark: SparkSession, landing_path: str, target_path: str, checkp
                 max_files_per_trigger: int | None = None, trigger: str = "availableNow",
                 partition_by: list[str] | None = None, keep_corrupt: bool = True,
                 with_file_name: bool = False,
-                schema_hints: T.StructType | str | None = None,
-                sampling_ratio: float = 1.0) -> IngestResult:
+                schema_hints: T.StructType | str | None = None) -> IngestResult:
     """Append a folder of JSON-lines files (gzip allowed) to a bronze Parquet table.
 
     Without ``schema`` the types are inferred over all lines with raw field
@@ -133,9 +145,10 @@ def ingest_json(spark: SparkSession, landing_path: str, target_path: str, checkp
         stream = files.stream_files(spark, "json", landing_path, read_schema,
                                     {"recursiveFileLookup": "true"}, max_files_per_trigger)
     else:
-        raw = files.apply_hints(files.infer_json_schema(spark, landing_path, sampling_ratio), schema_hints)
-        if not keep_corrupt:
-            raw = T.StructType([f for f in raw.fields if f.name != files.CORRUPT_COLUMN])
+        raw = files.apply_hints(files.infer_json_schema(spark, landing_path), schema_hints)
+        raw = T.StructType([f for f in raw.fields if f.name != files.CORRUPT_COLUMN])
+        if keep_corrupt:  # also when no line is malformed yet
+            raw = raw.add(files.CORRUPT_COLUMN, T.StringType())
         stream = files.stream_files(spark, "json", landing_path, raw,
                                     {"recursiveFileLookup": "true",
                                      "columnNameOfCorruptRecord": files.CORRUPT_COLUMN},

@@ -7,11 +7,8 @@
 
 ``hourly_volume_stream``
     Per UTC hour of ``transaction_date``: transactions, amount and frauds.
-    The event-time watermark trails the newest transaction by
-    ``allowed_lateness`` (default 61 days, above the 60 days a transaction
-    may arrive late), so late rows still count while the state stays bounded
-    to that horizon. Each micro-batch's updated hours replace their previous
-    values in a snapshot table.
+    Each micro-batch is summed up by hour and added to the stored hours, so a row
+    counts however late it is. The state is one row per hour.
 """
 
 from __future__ import annotations
@@ -21,7 +18,6 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import fraud_flag_column
 from strata.operators.enrich import join_countries
-from strata.operators.upsert import merge_by_key
 from strata.sources.tables import SnapshotTable, path_exists
 from strata.streaming import runner
 
@@ -49,30 +45,26 @@ def fraud_alerts_stream(spark: SparkSession, silver_stream: DataFrame, customers
     return spark.read.parquet(target_path)
 
 
-def hourly_volume(silver: DataFrame, allowed_lateness: str = "61 days") -> DataFrame:
-    """Hourly aggregates of a (streaming or batch) silver frame."""
-    rows = silver.where(F.col("transaction_date").isNotNull())
-    if silver.isStreaming:
-        rows = rows.withWatermark("transaction_date", allowed_lateness)
+def hourly_volume(silver: DataFrame) -> DataFrame:
+    """Transactions, amount and frauds per hour of a batch of silver rows."""
     flag = fraud_flag_column(F.col("is_fraud"), silver.schema["is_fraud"].dataType)
-    out = rows.groupBy(F.window("transaction_date", "1 hour")).agg(
+    out = silver.where(F.col("transaction_date").isNotNull()).groupBy(F.window("transaction_date", "1 hour")).agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount_total"),
         F.count(F.when(flag, 1)).alias("frauds"))
     return out.select(F.col("window.start").alias("window_start"), "transactions", "amount_total", "frauds")
 
 
 def hourly_volume_stream(spark: SparkSession, silver_stream: DataFrame, target_root: str,
-                         checkpoint_path: str, allowed_lateness: str = "61 days",
-                         trigger: str = "availableNow") -> DataFrame:
-    runner.prefer_rocksdb_state(spark)
-    agg = hourly_volume(silver_stream, allowed_lateness)
+                         checkpoint_path: str, trigger: str = "availableNow") -> DataFrame:
     table = SnapshotTable(spark, target_root)
-    table.create(spark.createDataFrame([], agg.schema).schema)
+    table.create(hourly_volume(spark.createDataFrame([], silver_stream.schema)).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch starts from the same earlier version, so nothing is added twice.
         version = batch_id + 1
-        table.write(merge_by_key(table.read(below=version), batch, "window_start"), version)
+        hours = table.read(below=version).unionByName(hourly_volume(batch))
+        table.write(hours.groupBy("window_start").agg(
+            *(F.sum(c).alias(c) for c in ("transactions", "amount_total", "frauds"))), version)
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(apply_batch)
-    runner.run(writer, "hourly_volume", checkpoint_path, trigger)
+    runner.run(silver_stream.writeStream.foreachBatch(apply_batch), "hourly_volume", checkpoint_path, trigger)
     return table.read()

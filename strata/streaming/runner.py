@@ -40,8 +40,7 @@ def start(writer: DataStreamWriter, name: str, checkpoint: str, trigger: str = "
 
 
 def run(writer: DataStreamWriter, name: str, checkpoint: str, trigger: str = "availableNow",
-        path: str | None = None, poll_seconds: float = 0.5,
-        timeout_seconds: float | None = None) -> StreamingQuery:
+        path: str | None = None, poll_seconds: float = 0.5) -> StreamingQuery:
     """Run a stream until it has drained what is available, then return it stopped.
 
     For a processing-time trigger the query is stopped once at least one
@@ -52,7 +51,6 @@ def run(writer: DataStreamWriter, name: str, checkpoint: str, trigger: str = "av
     if trigger in ("availableNow", "once"):
         query.awaitTermination()
         return query
-    deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
     while query.isActive:
         if query.exception() is not None:
             break
@@ -62,9 +60,6 @@ def run(writer: DataStreamWriter, name: str, checkpoint: str, trigger: str = "av
         if drained:
             query.stop()
             break
-        if deadline is not None and time.monotonic() > deadline:
-            query.stop()
-            break
         time.sleep(poll_seconds)
     exc = query.exception()
     if exc is not None:

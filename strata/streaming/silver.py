@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.clean import AUDIT_COLUMN, clean_records
 from strata.operators.enrich import balance_deltas, label_transactions
-from strata.operators.upsert import latest_per_key, merge_by_key, reject_null_keys
+from strata.operators.upsert import latest_per_key, reject_null_keys
 from strata.sources.files import CORRUPT_COLUMN
 from strata.sources.tables import SnapshotTable, ensure_table, register_table, path_exists
 from strata.streaming import runner
@@ -42,10 +42,10 @@ def clean_dimension(df: DataFrame, nulls: str = "drop") -> DataFrame:
     return clean_records(drop_corrupt(df), nulls=nulls, kind="dimension", keep_audit=True, dedup=False)
 
 
-def reduce_dimension(df: DataFrame, key: str = "id", sequence: Sequence[str] = ()) -> DataFrame:
+def reduce_dimension(df: DataFrame, key: str = "id", sequence: Sequence[str] = (), keep_day: bool = False) -> DataFrame:
     """One row per key: latest delivery day, then ``sequence``, then the rest."""
     order = ([AUDIT_COLUMN] if AUDIT_COLUMN in df.columns else []) + list(sequence)
-    return latest_per_key(reject_null_keys(df, key), key, order, drop=[AUDIT_COLUMN])
+    return latest_per_key(reject_null_keys(df, key), key, order, drop=[] if keep_day else [AUDIT_COLUMN])
 
 
 def dimension_batch(df: DataFrame, key: str = "id", sequence: Sequence[str] = (),
@@ -84,17 +84,18 @@ def upsert_dimension_stream(spark: SparkSession, source: DataFrame, target_root:
     if stateful_dedup:
         runner.prefer_rocksdb_state(spark)
         clean = clean.dropDuplicates([c for c in clean.columns if c != AUDIT_COLUMN])
-    target = SnapshotTable(spark, target_root, table)
+    target = SnapshotTable(spark, target_root, table, hidden=(AUDIT_COLUMN,))
     schema_df = reduce_dimension(clean_dimension(spark.createDataFrame([], source.schema), nulls),
-                                 key, sequence)
+                                 key, sequence, keep_day=True)
     target.create(schema_df.schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        base = target.read(below=version)
-        updates = reduce_dimension(batch, key, sequence)
-        merged = merge_by_key(base, updates, key)
-        target.write(merged, version)
+        # Stored rows keep their delivery day and compete with the new ones, so the order in which deliveries
+        # are processed does not matter.
+        stored = target.read(below=version, everything=True)
+        both = stored.unionByName(reduce_dimension(batch, key, sequence, keep_day=True))
+        target.write(reduce_dimension(both, key, sequence, keep_day=True), version)
 
     writer = clean.writeStream.foreachBatch(apply_batch).outputMode("append")
     runner.run(writer, name or f"upsert_{table or 'dimension'}".replace(".", "_"),
@@ -141,7 +142,8 @@ def snapshot_clean_reports(spark: SparkSession, reports: DataFrame, checkpoint_p
         return spark.read.parquet(location), None
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"{table}__reports_{uuid.uuid4().hex[:8]}"
-    clean.write.bucketBy(buckets, "id").sortBy("id").option("path", location).saveAsTable(name)
+    # One task per bucket, hence one file per bucket.
+    clean.repartition(buckets, "id").write.bucketBy(buckets, "id").sortBy("id").option("path", location).saveAsTable(name)
     return spark.table(name), name
 
 
@@ -175,10 +177,12 @@ def label_facts_stream(spark: SparkSession, source: DataFrame, reports: DataFram
     elif not path_exists(spark, target_path):
         spark.createDataFrame([], joined.schema).write.mode("ignore").parquet(target_path)
     writer = joined.writeStream.format("parquet").outputMode("append")
-    runner.run(writer, name or f"silver_{table or 'facts'}".replace(".", "_"),
-               checkpoint_path, trigger, path=target_path)
-    if snapshot_table:
-        spark.sql(f"DROP TABLE IF EXISTS {snapshot_table}")
+    try:
+        runner.run(writer, name or f"silver_{table or 'facts'}".replace(".", "_"),
+                   checkpoint_path, trigger, path=target_path)
+    finally:
+        if snapshot_table:
+            spark.sql(f"DROP TABLE IF EXISTS {snapshot_table}")
     if table:
         register_table(spark, table, target_path)
     return target_path
