@@ -134,37 +134,44 @@ def _encoder(rank_file: str) -> PieceEncoder:
         ids = dict(zip(words, replay.encode([word.encode() for word in words])))
         return [b"".join(map(ids.__getitem__, found)) for found in matches]
 
-    return PieceEncoder(lambda values: texts([" " + value for value in values]), texts)
+    return PieceEncoder(lambda values: texts([" " + value for value in values]), texts, capacity=250_000)
 
 
-def encode(docs: DataFrame, rank_file: str) -> DataFrame:
+def _decoded(ids: pa.Array, replay: MergeReplay) -> pa.Array:
+    """The bytes that each list of ids stands for."""
+    offsets, values = np.asarray(ids.offsets).tolist(), ids.values
+    token = replay.token_bytes.__getitem__
+    return pa.array([b"".join(map(token, values[a:b].to_numpy().tolist())) for a, b in zip(offsets, offsets[1:])], pa.binary())
+
+
+def encode(docs: DataFrame, rank_file: str, and_decode: bool = False) -> DataFrame:
     """``docs`` with ``ids`` (``array<int>``): the byte-level BPE ids of each whole ``text``.
 
     NULL and empty texts have no ids. All other columns and all repeated rows stay; an existing
-    ``ids`` column is replaced. Texts are read in bounded slices, and no rows are shuffled.
+    ``ids`` column is replaced. Texts are read in bounded slices, and no rows are shuffled. With ``and_decode``, a
+    ``decoded`` column holds what the ids decode to, in the same pass.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(rank_file)
         for batch in batches:
-            for piece in text_slices(batch, limit=8 << 20):
-                ids = id_lists(encoder([text or "" for text in piece.column("text").to_pylist()]))
-                yield pa.RecordBatch.from_arrays([*piece.columns, ids], [*piece.schema.names, "ids"])
+            for piece in text_slices(batch):
+                added = {"ids": id_lists(encoder([text or "" for text in piece.column("text").to_pylist()]))}
+                if and_decode:
+                    added["decoded"] = _decoded(added["ids"], _replay(rank_file))
+                yield pa.RecordBatch.from_arrays([*piece.columns, *added.values()], [*piece.schema.names, *added])
 
-    docs = docs.drop("ids")
-    return docs.mapInArrow(run, docs.withColumn("ids", F.lit(None).cast("array<int>")).schema)
+    added = {"ids": "array<int>"} | ({"decoded": "binary"} if and_decode else {})
+    docs = docs.drop(*added)
+    return docs.mapInArrow(run, docs.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema)
 
 
 def decode(rows: DataFrame, rank_file: str) -> DataFrame:
     """``rows`` with ``decoded`` (binary): the bytes that each ``ids`` list stands for; NULL ids give none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _replay(rank_file).token_bytes.__getitem__
         for batch in batches:
-            ids = batch.column("ids")
-            offsets, values = np.asarray(ids.offsets).tolist(), ids.values
-            decoded = pa.array([b"".join(map(token, values[a:b].to_numpy().tolist())) for a, b in zip(offsets, offsets[1:])],
-                               pa.binary())
+            decoded = _decoded(batch.column("ids"), _replay(rank_file))
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], [*batch.schema.names, "decoded"])
 
     rows = rows.drop("decoded")

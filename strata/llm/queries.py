@@ -28,8 +28,8 @@ def token_store_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode all documents by merge replay, decode the ids, and digest both."""
     ranks = _tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = merge_replay.encode(read_feed(spark, sf_dir, "documents").select("doc_id", "text"), ranks).drop("text")
-    return merge_replay.decode(encoded, ranks).select(
+    docs = read_feed(spark, sf_dir, "documents").select("doc_id", "text")
+    return merge_replay.encode(docs, ranks, and_decode=True).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -41,6 +41,8 @@ def test_merge_replay_equals_reference_encoder(spark, docs):
     for row in rows:
         assert row.ids == reference.encode_ordinary(row.text or "")
         assert bytes(row.decoded) == (row.text or "").encode()
+    both = merge_replay.encode(docs, RANKS, and_decode=True).collect()
+    assert sorted(map(str, both)) == sorted(map(str, rows))
 
 
 def test_token_store_round_trip(spark, docs, scratch):
