@@ -50,9 +50,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document; ``round_trip`` tells that they decode to its text (NULL: empty)."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = merge_replay.encode(docs.select("doc_id", "source", "lang", "text"), ranks)
+    encoded = merge_replay.encode(docs.select("doc_id", "source", "lang", "text"), ranks, and_decode=True)
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return merge_replay.decode(encoded, ranks).select(
+    return encoded.select(
         "doc_id", "source", "lang", "ids", F.size("ids").cast("bigint").alias("n_tokens"), (F.col("decoded") == text).alias("round_trip"))
 
 
