@@ -98,16 +98,20 @@ def hot_keys(facts: DataFrame, key: str, fraction: float) -> list:
 
 
 def skew_split_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                    how: str = "inner", hot_key_fraction: float | None = 0.01, pieces: int = 64) -> DataFrame:
+                    how: str = "inner", hot_key_fraction: float | None = 0.01, pieces: int = 64,
+                    hot: Sequence | None = None, spread_by: Sequence[str] = ()) -> DataFrame:
     """Equi-join that spreads heavily repeated fact keys over ``pieces`` tasks.
 
     Rows of a hot key get a piece number by a hash of the row, and only that key's dimension rows are repeated for
     every piece. Facts are scanned once. With ``hot_key_fraction=None`` this is a plain join left to the planner.
+    ``hot`` names the hot keys where they are known, so that costly facts need not be counted first; ``spread_by``
+    limits the hash to columns that tell rows apart, so that all others can still be pruned.
     """
-    hot = [] if hot_key_fraction is None else hot_keys(facts, fact_key, hot_key_fraction)
+    if hot is None:
+        hot = [] if hot_key_fraction is None else hot_keys(facts, fact_key, hot_key_fraction)
     if not hot:
         return facts.join(dim, facts[fact_key] == dim[dim_key], how)
-    row = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in facts.columns)), F.lit(pieces)).cast("int")
+    row = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in spread_by or facts.columns)), F.lit(pieces)).cast("int")
     left = facts.withColumn("_piece", F.when(F.col(fact_key).isin(hot), row).otherwise(0))
     last = F.when(F.col(dim_key).isin(hot), pieces - 1).otherwise(0)
     right = dim.withColumn("_of_piece", F.explode(F.sequence(F.lit(0), last)))
@@ -127,19 +131,20 @@ def check_shared_columns(left: DataFrame, right: DataFrame, allowed: Sequence[st
 
 def gold_transactions(silver_transactions: DataFrame, customers: DataFrame, countries: DataFrame,
                       max_broadcast_rows: int = 100_000,
-                      hot_key_fraction: float | None = 0.01) -> DataFrame:
+                      hot_key_fraction: float | None = 0.01, hot_customers: Sequence | None = None) -> DataFrame:
     """The denormalised gold projection.
 
     Columns: the silver transaction columns except ``countryOrig``,
     ``countryDest`` and ``is_fraud``; the customer columns except ``id``;
     ``is_fraud`` as a never-NULL boolean; then the origin and destination
-    country attributes. Unknown countries or customers drop the row.
+    country attributes. Unknown countries or customers drop the row. ``hot_customers`` are counted if not given.
     """
     check_shared_columns(silver_transactions, customers)
     t_cols = [c for c in silver_transactions.columns if c not in ("countryOrig", "countryDest", "is_fraud")]
     c_cols = [c for c in customers.columns if c != "id"]
     cust = customers.withColumnRenamed("id", "_c_id")
-    joined = skew_split_join(silver_transactions, cust, "customer_id", "_c_id", "inner", hot_key_fraction)
+    joined = skew_split_join(silver_transactions, cust, "customer_id", "_c_id", "inner", hot_key_fraction,
+                             hot=hot_customers, spread_by=["id"])
     joined = join_countries(joined, countries, max_broadcast_rows)
     flag = fraud_flag_column(F.col("is_fraud"), silver_transactions.schema["is_fraud"].dataType)
     roles = [tgt.format(role=r) for r in ("Orig", "Dest") for _, tgt in _ROLE_ATTRIBUTES]

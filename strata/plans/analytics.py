@@ -1,8 +1,8 @@
 """Reports over the gold and silver tables.
 
 Each ``*_report`` function takes a DataFrame (gold or silver) so it can run
-on a published copy as well; the ``(spark, tables_dir)`` entry points first
-rebuild silver and gold from the feed tables in batch. All are single hash aggregations with
+on a published copy as well; the ``(spark, tables_dir)`` entry points compose
+gold lazily over the feed tables, so unused columns are never joined. All are single hash aggregations with
 partial aggregation before the shuffle, so a customer or country holding a
 large share of rows is pre-aggregated in every task rather than gathered.
 """
@@ -102,37 +102,37 @@ def amount_quantiles_by_type_report(silver: DataFrame, accuracy: int = QUANTILE_
 
 def fraud_rate_by_corridor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions, frauds and amounts per origin/destination country pair."""
-    return fraud_rate_by_corridor_report(M.gold_table(spark, tables_dir, rebuild=True))
+    return fraud_rate_by_corridor_report(M.gold_plan(spark, tables_dir))
 
 
 def fraud_rate_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions, frauds and amounts per transaction type."""
-    return fraud_rate_by_type_report(M.gold_table(spark, tables_dir, rebuild=True))
+    return fraud_rate_by_type_report(M.gold_plan(spark, tables_dir))
 
 
 def fraud_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers, transactions and frauds per customer segment."""
-    return fraud_rate_by_segment_report(M.gold_table(spark, tables_dir, rebuild=True))
+    return fraud_rate_by_segment_report(M.gold_plan(spark, tables_dir))
 
 
 def daily_fraud_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume, amount, frauds and customers per UTC day of the transaction."""
-    return daily_fraud_summary_report(M.gold_table(spark, tables_dir, rebuild=True))
+    return daily_fraud_summary_report(M.gold_plan(spark, tables_dir))
 
 
 def customer_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity profile of each customer in gold."""
-    return customer_risk_profile_report(M.gold_table(spark, tables_dir, rebuild=True))
+    return customer_risk_profile_report(M.gold_plan(spark, tables_dir))
 
 
 def top_customers_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred customers with the largest total amount."""
-    return top_customers_by_volume_report(M.gold_table(spark, tables_dir, rebuild=True))
+    return top_customers_by_volume_report(M.gold_plan(spark, tables_dir))
 
 
 def approx_distinct_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct paying customers per origin country."""
-    return approx_distinct_customers_by_country_report(M.gold_table(spark, tables_dir, rebuild=True))
+    return approx_distinct_customers_by_country_report(M.gold_plan(spark, tables_dir))
 
 
 def amount_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def corridor_fraud_trend_report(gold: DataFrame) -> DataFrame:
 
 def corridor_fraud_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly fraud rate per corridor, to spot corridors turning risky."""
-    return corridor_fraud_trend_report(M.gold_table(spark, tables_dir, rebuild=True))
+    return corridor_fraud_trend_report(M.gold_plan(spark, tables_dir))
 
 
 def device_fraud_profile_report(gold: DataFrame) -> DataFrame:
@@ -175,7 +175,7 @@ def device_fraud_profile_report(gold: DataFrame) -> DataFrame:
 
 def device_fraud_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud rate per device channel and operating system in gold."""
-    return device_fraud_profile_report(M.gold_table(spark, tables_dir, rebuild=True))
+    return device_fraud_profile_report(M.gold_plan(spark, tables_dir))
 
 
 def report_latency_report(silver: DataFrame) -> DataFrame:
@@ -197,3 +197,22 @@ def report_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long after a transaction each reporter's fraud reports arrive."""
     from strata.plans.quality import silver_batch
     return report_latency_report(silver_batch(spark, tables_dir))
+
+
+def chargeback_report(silver: DataFrame) -> DataFrame:
+    """Confirmed fraud amounts per reporter and UTC month of the transaction.
+
+    A reporter's transaction counts once, with its greatest amount and earliest date, however often it was reported or
+    re-sent. Transactions without a date, and reports without a reporter, form groups of their own.
+    """
+    per = silver.where("is_fraud <> 0").groupBy("reporter", "id").agg(
+        F.max("amount").alias("amount"), F.min("transaction_date").alias("happened"))
+    month = F.trunc(utc_date(F.col("happened")), "month")
+    return per.groupBy("reporter", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("frauds"), F.sum("amount").alias("amount_total"))
+
+
+def chargeback_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each detection channel's confirmed frauds amount to per month, rows with empty fields included."""
+    from strata.plans.quality import silver_batch
+    return chargeback_report(silver_batch(spark, tables_dir, nulls="keep"))

@@ -66,4 +66,6 @@ QUERIES: dict[str, str] = {
     "customer_version_history": sql.CUSTOMER_VERSION_HISTORY_SQL,
     "device_fraud_profile": sql.DEVICE_FRAUD_PROFILE_SQL,
     "report_latency_profile": sql.REPORT_LATENCY_PROFILE_SQL,
+    "chargeback_recovery": sql.CHARGEBACK_RECOVERY_SQL,
+    "balance_anomaly_report": sql.BALANCE_ANOMALY_REPORT_SQL,
 }

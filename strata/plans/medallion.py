@@ -16,12 +16,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.enrich import gold_transactions
+from strata.operators.enrich import gold_transactions, hot_keys
 from strata.sources import shares
 from strata.sources.files import stream_table
 from strata.sources.tables import ensure_database, replace_table
 from strata.streaming.silver import label_facts_stream, upsert_dimension_stream
-from strata.workspace import new_database_name, new_run_dir
+from strata.workspace import new_database_name, new_run_dir, read_feed
 
 SILVER_COUNTRIES = "silver_country_coordinates"
 SILVER_CUSTOMERS = "silver_customers"
@@ -157,8 +157,7 @@ def gold_table(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> D
     """Silver and gold over the feed tables in ``tables_dir``; returns the gold table.
 
     By default silver is built by the streaming jobs; ``rebuild=True`` recomputes
-    it in batch (same result for one run over all deliveries, less overhead),
-    which is what the reports over gold use.
+    it in batch (same result for one run over all deliveries, less overhead).
     """
     layout = Layout.fresh(spark, "gold")
     bronze = bronze_from_tables(tables_dir)
@@ -166,3 +165,17 @@ def gold_table(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> D
         rebuild_silver(spark, bronze, layout)
         return build_gold(spark, layout)
     return gold_from_bronze(spark, bronze, layout)
+
+
+def gold_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold as one lazy plan over the feed tables, nothing written.
+
+    A report over it joins and shuffles only the columns it uses. Hot customers are counted on the feed's one
+    column before anything is cleaned; which keys count as hot never changes the rows.
+    """
+    from strata.streaming.silver import dimension_batch, silver_facts
+    feed = {name: read_feed(spark, tables_dir, table) for name, table in FEED_TABLES.items()}
+    return gold_transactions(
+        silver_facts(feed["transactions"], feed["reports"]),
+        dimension_batch(feed["customers"], sequence=CUSTOMER_SEQUENCE), dimension_batch(feed["countries"]),
+        hot_customers=hot_keys(feed["transactions"], "customer_id", 0.01))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.columns import is_marker_or_null, parse_text_timestamp, utc_date
-from strata.operators.clean import AUDIT_COLUMN, clean_records, date_columns
-from strata.operators.enrich import REPORT_COLUMNS, balance_deltas
+from strata.operators.clean import AUDIT_COLUMN, clean_records, date_columns, drop_marker_rows
+from strata.operators.enrich import REPORT_COLUMNS, balance_deltas, hot_keys, skew_split_join
 from strata.plans import medallion as M
 from strata.plans import steps
 from strata.streaming.silver import clean_reports, silver_facts
@@ -60,16 +60,16 @@ def cleaning_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def unmatched_references(silver: DataFrame, countries: DataFrame, customers: DataFrame) -> DataFrame:
-    """Silver rows with at least one failed lookup, and which ones failed."""
+def unmatched_references(silver: DataFrame, countries: DataFrame, customers: DataFrame, hot_customers=None) -> DataFrame:
+    """Silver rows with at least one failed lookup, and which ones failed. ``hot_customers`` are counted if not given."""
     codes = countries.select(F.col("alpha3_code").alias("_code")).distinct()
     ids = customers.select(F.col("id").alias("_cid")).distinct()
     o = codes.select(F.col("_code").alias("_o"))
     d = codes.select(F.col("_code").alias("_d"))
     t = silver.select("id", "customer_id", "countryOrig", "countryDest")
+    t = skew_split_join(t, ids, "customer_id", "_cid", "left", hot=hot_customers, spread_by=["id"])
     t = t.join(o, t["countryOrig"] == o["_o"], "left")
     t = t.join(d, t["countryDest"] == d["_d"], "left")
-    t = t.join(ids, t["customer_id"] == ids["_cid"], "left")
     flags = t.select("id", "customer_id", "countryOrig", "countryDest",
                      F.col("_o").isNull().alias("unknown_origin"),
                      F.col("_d").isNull().alias("unknown_destination"),
@@ -87,7 +87,8 @@ def unmatched_reference_report(spark: SparkSession, tables_dir: str) -> DataFram
     """Silver transactions that never reach gold, with the failed reference."""
     return unmatched_references(silver_batch(spark, tables_dir),
                                 steps.countries_dimension(spark, tables_dir),
-                                steps.customers_dimension(spark, tables_dir))
+                                steps.customers_dimension(spark, tables_dir),
+                                hot_keys(read_feed(spark, tables_dir, "bank_transactions"), "customer_id", 0.01))
 
 
 def duplicate_deliveries(df: DataFrame, key: str = "id") -> DataFrame:
@@ -261,3 +262,41 @@ def version_history(customers: DataFrame, key: str = "id", sequence=("last_updat
 def customer_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type-2 history of customer versions from the bronze customer feed."""
     return version_history(read_feed(spark, tables_dir, "bank_customers"))
+
+
+# Balances and amounts are in hundredths, so a larger gap is no rounding error.
+GAP_TOLERANCE = 0.005
+
+
+def balance_gaps(transactions: DataFrame) -> DataFrame:
+    """``id``, ``type`` and how far each balance change is from the amount; a gap that cannot be computed is NULL."""
+    unknown = F.lit(None).cast("double")
+    rows = balance_deltas(drop_marker_rows(transactions, nulls="keep"))
+    return rows.select("id", "type", F.nanvl(F.abs(F.col("diffOrig") + F.col("amount")), unknown).alias("origin_gap"),
+                       F.nanvl(F.abs(F.col("diffDest") - F.col("amount")), unknown).alias("destination_gap"))
+
+
+def balance_anomalies(gaps: DataFrame) -> DataFrame:
+    """Per type: transactions, those with an anomalous gap, those that could not be checked, and the largest gaps.
+
+    Redelivered ids count once per type, by an aggregate per id before the one per type.
+    """
+    sides = {"origin": F.col("origin_gap"), "destination": F.col("destination_gap")}
+    per = gaps.groupBy("type", "id").agg(
+        *(F.max(F.when(gap > GAP_TOLERANCE, gap)).alias(side) for side, gap in sides.items()),
+        F.max(F.col("origin_gap").isNull() | F.col("destination_gap").isNull()).alias("unchecked"))
+    return per.groupBy("type").agg(
+        F.count(F.lit(1)).alias("transactions"), F.count("origin").alias("origin_anomalies"),
+        F.count("destination").alias("destination_anomalies"), F.count(F.coalesce("origin", "destination")).alias("anomalies"),
+        F.count_if("unchecked").alias("unchecked"), F.max("origin").alias("largest_origin_gap"),
+        F.max("destination").alias("largest_destination_gap"))
+
+
+def balance_anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose balance changes disagree with their amount, per type; they are kept in a table of their own."""
+    from strata.sources.tables import SnapshotTable
+    layout = M.Layout.fresh(spark, "balance_anomalies")
+    gaps = balance_gaps(read_feed(spark, tables_dir, "bank_transactions"))
+    anomalous = (F.col("origin_gap") > GAP_TOLERANCE) | (F.col("destination_gap") > GAP_TOLERANCE)
+    SnapshotTable(spark, layout.data("balance_anomalies"), layout.table("balance_anomalies")).write(gaps.where(anomalous), 0)
+    return balance_anomalies(gaps)

@@ -462,3 +462,26 @@ FROM (SELECT reporter, date_diff('day', CAST(transaction_date AS DATE), CAST(rep
       FROM ({SILVER_TRANSACTIONS_SQL}) WHERE reporter IS NOT NULL)
 GROUP BY reporter
 """
+
+CHARGEBACK_RECOVERY_SQL = f"""
+SELECT reporter, CAST(date_trunc('month', happened) AS DATE) AS month, count(*) AS frauds, sum(amount) AS amount_total
+FROM (SELECT reporter, id, max(amount) AS amount, min(transaction_date) AS happened
+      FROM ({SILVER_TRANSACTIONS_KEEP_NULLS_SQL}) WHERE is_fraud <> 0 GROUP BY reporter, id)
+GROUP BY ALL
+"""
+
+
+def _gap(change: str) -> str:
+    return f"CASE WHEN lower(CAST({change} AS VARCHAR)) <> 'nan' THEN abs({change}) END"
+
+
+BALANCE_ANOMALY_REPORT_SQL = f"""
+SELECT type, count(DISTINCT id), count(DISTINCT id) FILTER (o > 0.005), count(DISTINCT id) FILTER (d > 0.005),
+       count(DISTINCT id) FILTER (o > 0.005 OR d > 0.005), count(DISTINCT id) FILTER (o IS NULL OR d IS NULL),
+       max(o) FILTER (o > 0.005), max(d) FILTER (d > 0.005)
+FROM (SELECT type, id, {_gap('newBalanceOrig - oldBalanceOrig + amount')} AS o,
+             {_gap('newBalanceDest - oldBalanceDest - amount')} AS d
+      FROM bank_transactions
+      WHERE {' AND '.join(f"coalesce(NOT starts_with({c}, '#'), true)" for c in _TXN_TEXT)})
+GROUP BY type
+"""

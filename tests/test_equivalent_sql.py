@@ -55,6 +55,8 @@ LIBRARY_QUERIES = {
     "customer_version_history": quality.customer_version_history,
     "device_fraud_profile": analytics.device_fraud_profile,
     "report_latency_profile": analytics.report_latency_profile,
+    "chargeback_recovery": analytics.chargeback_recovery,
+    "balance_anomaly_report": quality.balance_anomaly_report,
 }
 
 

@@ -6,6 +6,7 @@ import io
 from strata.operators.clean import drop_marker_rows
 from strata.operators.enrich import join_countries
 from strata.operators.upsert import latest_per_key
+from strata.plans import analytics
 from strata.workspace import read_feed
 
 
@@ -33,3 +34,9 @@ def test_country_dimension_is_broadcast_after_its_size_check(spark, sf0001):
     countries = read_feed(spark, sf0001, "country_codes")
     text = plan(join_countries(facts, countries))
     assert text.count("BroadcastHashJoin") == 2
+
+
+def test_reports_over_gold_scan_the_transactions_once(spark, sf0001):
+    text = plan(analytics.fraud_rate_by_type(spark, sf0001))
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line]
+    assert sum("oldBalanceOrig" in line for line in scans) == 1
