@@ -38,8 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     dropped = minhash_groups.near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
     docs, columns = renamed(docs, ["doc_id", "text"])
     row = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return (docs.join(dropped, "doc_id", "left_anti").withColumn("row_of_id", row)
-            .where("doc_id is null or row_of_id = 1").select(*columns))
+    # Filtering on the first row alone lets each task reduce an id's rows before the shuffle; rows without an id skip it.
+    identified = (docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti")
+                  .withColumn("row_of_id", row).where("row_of_id = 1").select(*columns))
+    return identified.union(docs.where("doc_id is null").select(*columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
