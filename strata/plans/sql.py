@@ -485,3 +485,18 @@ FROM (SELECT type, id, {_gap('newBalanceOrig - oldBalanceOrig + amount')} AS o,
       WHERE {' AND '.join(f"coalesce(NOT starts_with({c}, '#'), true)" for c in _TXN_TEXT)})
 GROUP BY type
 """
+
+# Past events of the same customer, by window frames that end one second before the event.
+TRANSACTION_VELOCITY_SQL = f"""
+SELECT id, customer_id, transaction_date, amount, count(*) OVER day, coalesce(sum(amount) OVER day, 0),
+       count(*) OVER week, coalesce(sum(amount) OVER week, 0),
+       CAST(epoch(transaction_date) - epoch(max(transaction_date) OVER past) AS BIGINT)
+FROM (SELECT DISTINCT id, customer_id, transaction_date, amount FROM ({_KEEP_TXN})
+      WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL)
+WINDOW day AS (PARTITION BY customer_id ORDER BY transaction_date
+               RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND INTERVAL 1 SECOND PRECEDING),
+       week AS (PARTITION BY customer_id ORDER BY transaction_date
+                RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 SECOND PRECEDING),
+       past AS (PARTITION BY customer_id ORDER BY transaction_date
+                RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING)
+"""

@@ -140,11 +140,6 @@ def silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.silver_customers_job(spark, bronze.customers, _layout(spark, "silver_customers"))
 
 
-def stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The customer dimension kept current from its bronze stream, micro-batch by micro-batch."""
-    return silver_customers(spark, tables_dir)
-
-
 def silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled silver fact table, built by the streaming job."""
     bronze = M.bronze_from_tables(tables_dir)
@@ -177,14 +172,15 @@ def stream_static_join(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "customer_id", "amount", "is_fraud", "reporter", "case_ref")
 
 
-def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The transaction stream with every distinct row passed on exactly once."""
-    base = new_run_dir(spark, "stream_dedup")
+def distinct_transaction_stream(spark: SparkSession, bronze: str, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pass every distinct row of the ``bronze`` transactions on exactly once, over all micro-batches and runs.
+
+    Output and checkpoint live under ``base``; a later run with the same ``base`` goes on where the last one ended.
+    """
     runner.prefer_rocksdb_state(spark)
-    bronze = M.bronze_from_tables(tables_dir)
-    stream = C.distinct_rows(C.drop_audit_column(stream_table(spark, bronze.transactions)))
+    stream = C.distinct_rows(C.drop_audit_column(stream_table(spark, bronze, max_files_per_trigger)))
     writer = stream.writeStream.format("parquet").outputMode("append")
-    runner.run(writer, "stream_dedup", f"{base}/dedup.checkpoint", path=f"{base}/dedup.parquet")
+    runner.run(writer, "distinct_transactions", f"{base}/dedup.checkpoint", path=f"{base}/dedup.parquet")
     return spark.read.parquet(f"{base}/dedup.parquet").select(
         "id", "customer_id", "type", "amount", "countryOrig", "countryDest", "transaction_date", "memo")
 

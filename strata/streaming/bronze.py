@@ -129,7 +129,7 @@ def ingest_json(spark: SparkSession, landing_path: str, target_path: str, checkp
                 max_files_per_trigger: int | None = None, trigger: str = "availableNow",
                 partition_by: list[str] | None = None, keep_corrupt: bool = True,
                 with_file_name: bool = False,
-                schema_hints: T.StructType | str | None = None) -> IngestResult:
+                schema_hints: T.StructType | str | None = None, before_sink=None) -> IngestResult:
     """Append a folder of JSON-lines files (gzip allowed) to a bronze Parquet table.
 
     Without ``schema`` the types are inferred over all lines with raw field
@@ -137,7 +137,8 @@ def ingest_json(spark: SparkSession, landing_path: str, target_path: str, checkp
     error). Lines that are not valid JSON keep their text in
     ``_corrupt_record``. A declared ``schema`` is used as given: no inference,
     undeclared fields ignored, no renaming. ``schema_hints`` fixes the type of
-    the named raw fields while the rest is still inferred.
+    the named raw fields while the rest is still inferred. ``before_sink`` optionally
+    transforms the stream just before it is written (for audit columns or checks).
     """
     declared = schema is not None and not (isinstance(schema, T.StructType) and not schema.fields)
     if declared:
@@ -157,6 +158,8 @@ def ingest_json(spark: SparkSession, landing_path: str, target_path: str, checkp
     if with_file_name:
         stream = stream.withColumn("_file_name", F.col("_metadata.file_path"))
     stream = files.stamp_ingestion_date(stream, ingestion_date)
+    if before_sink is not None:
+        stream = before_sink(stream)
     if database:
         ensure_database(spark, database)
     name = f"bronze_{(table or 'json').replace('.', '_')}"

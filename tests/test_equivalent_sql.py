@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import analytics, landing, quality, equivalent_sql, steps, streams
+from strata.plans import analytics, landing, quality, equivalent_sql, steps, streams, velocity
 from tests.compare import diff, duck, rows_of_df, rows_of_sql
 
 LIBRARY_QUERIES = {
@@ -20,8 +20,6 @@ LIBRARY_QUERIES = {
     "dimension_join": steps.dimension_join,
     "upsert_by_key": steps.upsert_by_key,
     "dimension_replay_stateful": steps.dimension_replay_stateful,
-    "stream_upsert": steps.stream_upsert,
-    "stream_dedup": steps.stream_dedup,
     "stream_static_join": steps.stream_static_join,
     "silver_country_coordinates": steps.silver_country_coordinates,
     "silver_customers": steps.silver_customers,
@@ -57,6 +55,7 @@ LIBRARY_QUERIES = {
     "report_latency_profile": analytics.report_latency_profile,
     "chargeback_recovery": analytics.chargeback_recovery,
     "balance_anomaly_report": quality.balance_anomaly_report,
+    "transaction_velocity": velocity.transaction_velocity,
 }
 
 
