@@ -68,5 +68,6 @@ QUERIES: dict[str, str] = {
     "report_latency_profile": sql.REPORT_LATENCY_PROFILE_SQL,
     "chargeback_recovery": sql.CHARGEBACK_RECOVERY_SQL,
     "balance_anomaly_report": sql.BALANCE_ANOMALY_REPORT_SQL,
+    "gold_point_in_time": sql.GOLD_POINT_IN_TIME_SQL,
     "transaction_velocity": sql.TRANSACTION_VELOCITY_SQL,
 }

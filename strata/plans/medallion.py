@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from strata.operators.clean import AUDIT_COLUMN
 from strata.operators.enrich import gold_transactions, hot_keys
 from strata.sources import shares
 from strata.sources.files import stream_table
@@ -167,15 +169,49 @@ def gold_table(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> D
     return gold_from_bronze(spark, bronze, layout)
 
 
-def gold_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gold_plan(spark: SparkSession, tables_dir: str, customers: DataFrame | None = None) -> DataFrame:
     """Gold as one lazy plan over the feed tables, nothing written.
 
+    ``customers`` replaces the dimension of current customers.
+
     A report over it joins and shuffles only the columns it uses. Hot customers are counted on the feed's one
     column before anything is cleaned; which keys count as hot never changes the rows.
     """
     from strata.streaming.silver import dimension_batch, silver_facts
     feed = {name: read_feed(spark, tables_dir, table) for name, table in FEED_TABLES.items()}
+    if customers is None:
+        customers = dimension_batch(feed["customers"], sequence=CUSTOMER_SEQUENCE)
     return gold_transactions(
-        silver_facts(feed["transactions"], feed["reports"]),
-        dimension_batch(feed["customers"], sequence=CUSTOMER_SEQUENCE), dimension_batch(feed["countries"]),
+        silver_facts(feed["transactions"], feed["reports"]), customers, dimension_batch(feed["countries"]),
         hot_customers=hot_keys(feed["transactions"], "customer_id", 0.01))
+
+
+def customer_periods(customers: DataFrame) -> DataFrame:
+    """Every clean customer version with the period it was in force, ``valid_from`` to before ``valid_to``.
+
+    A version holds from its ``last_update_date`` until the next one's. The first also covers all time before it
+    (NULL ``valid_from``) and the last all time after it (NULL ``valid_to``). Of versions with one update time, the one
+    delivered last counts, then the greatest by the remaining columns.
+    """
+    from strata.streaming.silver import clean_dimension
+    clean = clean_dimension(customers)
+    rest = [c for c in clean.columns if c not in ("id", "last_update_date", AUDIT_COLUMN)]
+    versions = (clean.groupBy("id", "last_update_date").agg(F.max(F.struct(AUDIT_COLUMN, *rest)).alias("version"))
+                .select("id", "last_update_date", "version.*"))
+    in_order = Window.partitionBy("id").orderBy("last_update_date")
+    first = F.row_number().over(in_order) == 1
+    return versions.select(*(c for c in clean.columns if c != AUDIT_COLUMN),
+                           F.when(~first, F.col("last_update_date")).alias("valid_from"),
+                           F.lead("last_update_date").over(in_order).alias("valid_to"))
+
+
+def gold_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold with each customer as they stood when the transaction happened.
+
+    A transaction without a date gets the newest version. The periods of a customer neither overlap nor leave a gap, so
+    no transaction is lost or doubled.
+    """
+    periods = customer_periods(read_feed(spark, tables_dir, FEED_TABLES["customers"]))
+    begun = F.col("valid_from").isNull() | F.col("transaction_date").isNull() | (F.col("valid_from") <= F.col("transaction_date"))
+    not_over = F.col("valid_to").isNull() | (F.col("transaction_date") < F.col("valid_to"))
+    return gold_plan(spark, tables_dir, periods).where(begun & not_over).drop("valid_from", "valid_to")

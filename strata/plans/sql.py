@@ -500,3 +500,20 @@ WINDOW day AS (PARTITION BY customer_id ORDER BY transaction_date
        past AS (PARTITION BY customer_id ORDER BY transaction_date
                 RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING)
 """
+
+# Every customer at every transaction time: the latest version not after it, or else the earliest.
+_CUSTOMER_THEN_SQL = f"""
+SELECT * FROM (
+  SELECT k.transaction_date AS happened, c.*, row_number() OVER (
+           PARTITION BY k.customer_id, k.transaction_date
+           ORDER BY coalesce(c.last_update_date <= k.transaction_date, true) DESC,
+                    CASE WHEN c.last_update_date > k.transaction_date THEN -epoch(c.last_update_date)
+                         ELSE epoch(c.last_update_date) END DESC,
+                    ingestion_date DESC, name DESC, email DESC, segment DESC, country DESC, creation_date DESC) AS rn
+  FROM (SELECT DISTINCT customer_id, transaction_date FROM ({SILVER_TRANSACTIONS_SQL})) k
+  JOIN ({CLEAN_CUSTOMERS_DAY_SQL}) c ON c.id = k.customer_id) WHERE rn = 1
+"""
+
+GOLD_POINT_IN_TIME_SQL = GOLD_AGGREGATED_TRANSACTIONS_SQL.replace(
+    f"JOIN ({SILVER_CUSTOMERS_SQL}) c ON c.id = t.customer_id",
+    f"JOIN ({_CUSTOMER_THEN_SQL}) c ON c.id = t.customer_id AND c.happened IS NOT DISTINCT FROM t.transaction_date")

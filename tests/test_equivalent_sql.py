@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import analytics, landing, quality, equivalent_sql, steps, streams, velocity
+from strata.plans import analytics, landing, medallion, quality, equivalent_sql, steps, streams, velocity
 from tests.compare import diff, duck, rows_of_df, rows_of_sql
 
 LIBRARY_QUERIES = {
@@ -55,6 +55,7 @@ LIBRARY_QUERIES = {
     "report_latency_profile": analytics.report_latency_profile,
     "chargeback_recovery": analytics.chargeback_recovery,
     "balance_anomaly_report": quality.balance_anomaly_report,
+    "gold_point_in_time": medallion.gold_point_in_time,
     "transaction_velocity": velocity.transaction_velocity,
 }
 
