@@ -1,11 +1,12 @@
 """Language-model scores from a weighted backoff automaton of word n-grams.
 
 Words are runs between ASCII white space (A-Z as a-z), and every document ends with an end token. All training documents are
-counted. Frequent n-grams become states; each has arcs to longer ones and a failure arc to its suffix, weighted by the
+counted. Repeated n-grams become states; each has arcs to longer ones and a failure arc to its suffix, weighted by the
 probability that discounting left over. One walk from left to right carries the state and adds up log-probabilities.
 
-Counts of single words are exact for the whole vocabulary, which may be too large for one task. The corpus is therefore
-cut into slices, and each slice is sent the counts of its own words only.
+The model grows with the corpus and may be too large for one task. The corpus is therefore cut into slices, and the n-grams
+by their hashes into parts. Each part adds up what the slices counted and answers every slice about its own n-grams only;
+from the answers the slice builds the piece of the automaton that its texts can reach.
 """
 
 from __future__ import annotations
@@ -15,15 +16,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.tables import saved
-from strata.llm.words import hash_words, text_slices
+from strata.llm.words import hash_words, mix, text_slices
 
 _END = np.uint64(0xE0D)  # stands for the end of a document
 _GRAM_DISCOUNT = 0.75  # taken from every count of two words or more
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_NOBODY = -1  # in place of a slice: sums for the part itself
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,105 +112,171 @@ def _slices(slice_bytes: int):
     return run
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each slice's distinct words and how often its training documents use them."""
+def _grams(tokens: np.ndarray, at: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the keys of the n-grams that end at each token, and whether the text has that many tokens there."""
+    place, keys = np.arange(len(tokens)) - np.repeat(at[:-1], np.diff(at)), tokens
+    for length in range(1, order + 1):
+        if length > 1:
+            keys = mix(np.append(np.uint64(0), keys[:-1]) * _STEP + tokens)
+        yield keys, place >= length - 1
 
-    def counted(number: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        words, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        n = np.bincount(at, np.concatenate([p[1] for p in parts]), len(words)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(np.full(len(words), number)), pa.array(n)],
-                                          ["word", "slice", "n"])
 
-    number, parts = None, []
-    for batch in batches:
-        for piece in text_slices(batch):
-            of = np.asarray(piece.column("slice"))
-            for start, stop in zip(cuts := [0, *(np.flatnonzero(np.diff(of)) + 1).tolist()], [*cuts[1:], len(of)]):
-                if parts and number != of[start]:
-                    yield counted(number, parts)
-                    parts = []
-                number, part = of[start], piece.slice(start, stop - start)
-                tokens, at = _tokens(part.column("text"))
-                words, places = np.unique(tokens, return_inverse=True)
-                training = np.repeat(np.asarray(part.column("training")), np.diff(at))
-                parts.append((words, np.bincount(places, training, len(words))))
-    if parts:
-        yield counted(number, parts)
+def _joined(pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of several pieces as one."""
+    lengths = np.concatenate([np.empty(0, np.int64), *(np.diff(at) for _, at in pieces)])
+    return np.concatenate([np.empty(0, np.uint64), *(tokens for tokens, _ in pieces)]), np.append(0, np.cumsum(lengths))
 
 
-def _count_grams(words: np.ndarray, levels: list[np.ndarray]):
-    """Count n-grams one longer than ``levels`` have; both ends of each must be frequent themselves."""
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """``values`` as one binary value between each two ``cuts``."""
+    offsets = (cuts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
-    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["gram", "n"])
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The parts that sorted ``keys`` belong to, and where each one's begin."""
+    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)])
+    return part[cuts].astype(np.int64), np.append(cuts, len(keys))
+
+
+_COUNTS = pa.schema([("part", pa.int64()), ("slice", pa.int64()), ("length", pa.int32()), ("grams", pa.binary()), ("heads", pa.binary()),
+                     ("n", pa.binary())])
+_TOTALS = pa.schema([("part", pa.int64()), ("slice", pa.int64()), ("length", pa.int32()), ("grams", pa.binary()), ("n", pa.binary()),
+                     ("tokens", pa.int64()), ("kinds", pa.int64()), ("once", pa.int64()), ("twice", pa.int64())])
+_ANSWERS = pa.schema([("slice", pa.int64()), ("length", pa.int32()), ("grams", pa.binary()), ("n", pa.binary()), ("taken", pa.binary())])
+
+
+def _count(order: int, parts: int):
+    """Each slice's distinct n-grams, what precedes their last words, and how often its training documents use them."""
+
+    def counted(number: int, pieces: list[tuple[np.ndarray, np.ndarray]], training: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        tokens, at = _joined(pieces)
+        training, before = np.repeat(np.concatenate(training), np.diff(at)), tokens[:0]
+        for length, (keys, whole) in enumerate(_grams(tokens, at, order), 1):
+            ends = np.flatnonzero(whole)
+            grams, first, place = np.unique(keys[ends], return_index=True, return_inverse=True)
+            n = np.bincount(place, training[ends], len(grams)).astype(np.uint32)
+            part, cuts = _by_part(grams, parts)
+            heads = before[ends[first] - 1] if length > 1 else before
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part), pa.array(np.full(len(part), number)), pa.array(np.full(len(part), length, np.int32)), _packed(grams, cuts),
+                 _packed(heads, cuts if length > 1 else cuts * 0), _packed(n, cuts)], schema=_COUNTS)
+            before = keys
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.empty(0, np.int64)]
+        number, pieces, training = None, [], []
         for batch in batches:
             for piece in text_slices(batch):
-                tokens, at = _tokens(piece.column("text"))
-                word = _find(words, tokens)
-                first = np.zeros(len(tokens), bool)
-                first[at[:-1]] = True
-                gram = word
-                for kept in [*levels, None]:
-                    before = np.append(-1, gram[:-1])
-                    key = np.where((before >= 0) & (gram >= 0) & ~first, before * len(words) + word, -1)
-                    if kept is not None:
-                        gram = _find(kept, key)
-                parts.append(key[key >= 0].astype(np.int64))
-                if sum(map(len, parts)) > 1 << 21:
-                    yield counted(parts)
-                    parts = parts[:1]
-        yield counted(parts)
+                of = np.asarray(piece.column("slice"))
+                for start, stop in zip(cuts := [0, *(np.flatnonzero(np.diff(of)) + 1).tolist()], [*cuts[1:], len(of)]):
+                    if pieces and number != of[start]:
+                        yield from counted(number, pieces, training)
+                        pieces, training = [], []
+                    number, part = of[start], piece.slice(start, stop - start)
+                    pieces.append(_tokens(part.column("text")))
+                    training.append(part.column("training").to_numpy(zero_copy_only=False))
+        if pieces:
+            yield from counted(number, pieces, training)
 
     return run
 
 
-def _automaton(training: DataFrame, counts: DataFrame, order: int, word_share: float, gram_share: float) -> BackoffAutomaton:
-    kinds = counts.where("is_first and total > 0")
-    total, distinct, once, twice = kinds.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*"), F.count_if(F.col("total") == 1),
-                                             F.count_if(F.col("total") == 2)).first()
-    # At most 1 / word_share words and 1 / gram_share n-grams of a length pass, whatever the corpus.
-    frequent = kinds.where(F.col("total") >= max(2, total * word_share)).select("word", "total").toPandas()
-    words = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    by_hash = np.argsort(words)
-    words, n = words[by_hash], frequent["total"].to_numpy(np.int64)[by_hash]
-    discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-    alone = np.log10((n - discount) / max(total, 1))
-
-    size, start, levels = max(len(words), 1), 1, []  # ``start``: first state of the level that grows
-    fail, backoff = np.zeros(1 + len(words), np.int64), np.zeros(1)
-    arcs, state_of, gain = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    for length in range(2, order + 1):
-        found = (training.mapInArrow(_count_grams(words, levels), "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-                 .where(F.col("n") >= max(2, total * gram_share)).toPandas().sort_values("gram"))
-        keys, counted = found["gram"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
-        head, last = np.divmod(keys, size)
-        share = (counted - _GRAM_DISCOUNT) / n[head]
-        left = np.log10(np.clip(1 - np.bincount(head, share, len(n)), 1e-9, 1))
-        # An n-gram's suffix is at least as frequent, so it is known: a word, or an arc added before.
-        fallen = fail[start + head]
-        arc = _find(arcs, fallen * size + last)
-        lower = np.where(fallen > 0, gain[arc], alone[last]) if len(arcs) else alone[last]
-        suffix = np.where(fallen > 0, state_of[arc], last + 1) if len(arcs) else last + 1
-        following = start + len(n)
-        own = following + np.arange(len(keys)) if length < order else suffix
-        arcs = np.append(arcs, (start + head) * size + last)
-        state_of, gain = np.append(state_of, own), np.append(gain, np.log10(share + 10 ** (left[head] + lower)))
-        backoff = np.append(backoff, left)
+def _add_up(order: int, parts: int, least: int):
+    """Totals of one part's n-grams for every slice that has them, and what they take from the n-grams before their last words."""
+
+    def run(counts: pa.Table) -> pa.Table:
+        out = []
+
+        def add(part: np.ndarray, number: np.ndarray, length: int, grams: np.ndarray, n: np.ndarray, cuts: np.ndarray, sums=(0, 0, 0, 0)):
+            sums = [pa.array(np.append(x, np.zeros(len(part) - 1)).astype(np.int64)) for x in sums]
+            out.append(pa.Table.from_arrays([pa.array(part), pa.array(number), pa.array(np.full(len(part), length, np.int32)),
+                                             _packed(grams, cuts), _packed(n.astype(np.float64), cuts), *sums], schema=_TOTALS))
+
+        for length in range(1, order + 1):
+            rows = counts.filter(pc.equal(counts["length"], length))
+            if not rows.num_rows:
+                continue
+            grams = _unpacked(rows["grams"], np.uint64)
+            kinds, first, place = np.unique(grams, return_index=True, return_inverse=True)
+            total = np.bincount(place, _unpacked(rows["n"], np.uint32), len(kinds))
+            kept = total >= (least if length > 1 else 1)
+            told = kept[place]
+            ends = np.cumsum(np.asarray(pc.binary_length(rows["grams"])) // 8)
+            cuts = np.append(0, np.cumsum(told))[np.append(0, ends)]
+            sums = (total.sum(), kept.sum(), (total == 1).sum(), (total == 2).sum()) if length == 1 else (0, 0, 0, 0)
+            add(np.asarray(rows["part"]), np.asarray(rows["slice"]), length, grams[told], total[place[told]], cuts, sums)
+            if length > 1 and kept.any():
+                heads, at = np.unique(_unpacked(rows["heads"], np.uint64)[first[kept]], return_inverse=True)
+                part, cuts = _by_part(heads, parts)
+                add(part, np.full(len(part), _NOBODY), length - 1, heads, np.bincount(at, total[kept] - _GRAM_DISCOUNT), cuts)
+        return pa.concat_tables(out)
+
+    return run
+
+
+def _tell_taken(totals: pa.Table) -> pa.Table:
+    """One part's totals for the slices, with what longer n-grams take from each."""
+    out = []
+    for length in pc.unique(totals["length"]).to_pylist():
+        rows = totals.filter(pc.equal(totals["length"], length))
+        takers, rows = rows.filter(pc.equal(rows["slice"], _NOBODY)), rows.filter(pc.not_equal(rows["slice"], _NOBODY))
+        heads, at = np.unique(_unpacked(takers["grams"], np.uint64), return_inverse=True)
+        sums = np.append(np.bincount(at, _unpacked(takers["n"], np.float64), len(heads)), 0.0)  # the last for those not found
+        taken = sums[_find(heads, _unpacked(rows["grams"], np.uint64))]
+        cuts = np.append(0, np.cumsum(np.asarray(pc.binary_length(rows["grams"])) // 8))
+        out.append(rows.select(["slice", "length", "grams", "n"]).append_column("taken", _packed(taken, cuts)))
+    return pa.concat_tables(out).cast(_ANSWERS)
+
+
+def _automaton(tokens: np.ndarray, at: np.ndarray, answers: pa.Table, order: int, total: int, distinct: int,
+               discount: float) -> tuple[BackoffAutomaton, np.ndarray]:
+    """The states and arcs that ``tokens`` can reach, and how often training has each of its words."""
+    start, arcs, target, gain = 1, [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+    fail, backoff = [np.zeros(1, np.int64)], [np.zeros(1)]
+    for length, (keys, whole) in enumerate(_grams(tokens, at, order), 1):
+        rows = answers.filter(pc.equal(answers["length"], length))
+        grams, first = np.unique(_unpacked(rows["grams"], np.uint64), return_index=True)
+        n = _unpacked(rows["n"], np.float64)[first]
+        found = np.where(whole, _find(grams, keys), -1)
+        if length == 1:
+            words, counts, word, lower = grams, n, found, np.log10((n - discount) / max(total, 1))
+            suffix = np.zeros(len(n), np.int64)
+        else:
+            # What an n-gram begins and ends with is at least as frequent, so both are known.
+            end = np.zeros(len(grams), np.int64)
+            end[found[found >= 0]] = np.flatnonzero(found >= 0)
+            head, tail = shorter[end - 1], shorter[end]
+            share = (n - _GRAM_DISCOUNT) / n_shorter[head]
+            lower = np.log10(share + 10 ** (left[head] + lower[tail]))
+            suffix = start - len(n_shorter) + tail
+            arcs.append((start - len(n_shorter) + head) * max(len(words), 1) + word[end])
+            target.append(start + np.arange(len(grams)) if length < order else suffix)
+            gain.append(lower)
         if length < order:
-            fail = np.append(fail, suffix)
-        levels.append(keys)
-        start, n = following, counted
-    return BackoffAutomaton(int(total), int(distinct), discount, words, arcs, state_of, gain, fail, backoff)
+            left = np.log10(np.clip(1 - _unpacked(rows["taken"], np.float64)[first] / n, 1e-9, 1))
+            fail.append(suffix)
+            backoff.append(left)
+            start += len(grams)
+        shorter, n_shorter = found, n
+    arcs, target, gain, fail, backoff = map(np.concatenate, (arcs, target, gain, fail, backoff))
+    by_arc = np.argsort(arcs)
+    return BackoffAutomaton(total, distinct, discount, words, arcs[by_arc], target[by_arc], gain[by_arc], fail, backoff), np.append(counts, 0)[word]
+
 
+def _ddl(schema: pa.Schema) -> str:
+    names = {pa.int64(): "bigint", pa.int32(): "int", pa.binary(): "binary", pa.float64(): "double", pa.bool_(): "boolean"}
+    return ", ".join(f"{field.name} {names[field.type]}" for field in schema)
 
-def score_documents(docs: DataFrame, order: int = 3, word_share: float = 1e-5, gram_share: float = 1e-6,
-                    slice_bytes: int = 8 << 20) -> DataFrame:
+
+def score_documents(docs: DataFrame, order: int = 3, least_count: int = 2, slice_bytes: int = 8 << 20) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``, ``training``) by a model of those with ``training``.
 
+    The model has every word, and every longer n-gram up to ``order`` words that training has ``least_count`` times or more.
     Gives ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (each
     token alone, add-half smoothed) and ``score`` (the automaton's), both log10. A NULL or empty text is its end token; a NULL
     ``training`` means no. Repeated rows are scored and, in training, counted each time. Other columns are ignored.
@@ -214,38 +284,27 @@ def score_documents(docs: DataFrame, order: int = 3, word_share: float = 1e-5, g
     columns = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"),
                           F.coalesce("training", F.lit(False)).alias("training"))
     sliced = saved(columns.mapInArrow(_slices(slice_bytes), "doc_id bigint, text string, training boolean, slice bigint"), "lm-slices")
-    by_word = Window.partitionBy("word")
-    counts = saved(
-        sliced.select("text", "training", "slice").mapInArrow(_count_words, "word bigint, slice bigint, n bigint")
-        .withColumn("total", F.sum("n").over(by_word)).withColumn("is_first", F.row_number().over(by_word.orderBy("slice")) == 1),
-        "lm-word-counts")
-    model = _automaton(sliced.where("training").select("text"), counts, order, word_share, gram_share)
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the two shares
-
-    def score(texts: pa.Table, elsewhere: pa.Table) -> pa.Table:
-        model, out = shared.value, []
-        texts = texts.combine_chunks().to_batches()
-        pieces = [piece for batch in texts for piece in text_slices(batch)]
-        tokens = [_tokens(piece.column("text")) for piece in pieces]
-        words = np.unique(np.concatenate([np.empty(0, np.uint64), *(np.unique(t) for t, _ in tokens)]))
-        # A word's count is that of this slice, unless other slices have it too.
-        known = np.zeros(len(words), np.int64)
-        for piece, (token, at) in zip(pieces, tokens):
-            training = np.repeat(np.asarray(piece.column("training")), np.diff(at))
-            known += np.bincount(np.searchsorted(words, token[training]), minlength=len(words))
-        known[np.searchsorted(words, np.asarray(elsewhere["word"]).view(np.uint64))] = np.asarray(elsewhere["total"])
-        base = np.log10((known + 0.5) / (model.total + 0.5 * (model.distinct + 1)))
-        alone = model.alone(known)
-        for piece, (token, at) in zip(pieces, tokens):
-            place = np.searchsorted(words, token)
-            sums = [np.add.reduceat(values[place], at[:-1]) for values in (known > 0, base)] if len(at) > 1 else [[], []]
-            out.append(pa.table({
-                "doc_id": piece.column("doc_id"), "training": piece.column("training"), "n_tokens": pa.array(np.diff(at)),
-                "n_known": pa.array(np.asarray(sums[0], np.int64)), "train_tokens": pa.array(np.full(len(at) - 1, model.total)),
-                "base_score": pa.array(sums[1], pa.float64()), "score": pa.array(model.walk(token, alone[place], at))}))
-        return pa.concat_tables(out) if out else schema.empty_table()
+    parts = max(sliced.select("slice").distinct().count(), 1)  # so a part is about as large as a slice
+    totals = saved(sliced.select("text", "training", "slice").mapInArrow(_count(order, parts), _ddl(_COUNTS))
+                   .groupBy("part").applyInArrow(_add_up(order, parts, least_count), _ddl(_TOTALS)), "lm-totals")
+    total, distinct, once, twice = (x or 0 for x in totals.agg(*map(F.sum, ("tokens", "kinds", "once", "twice"))).first())
+    discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
+    answers = (totals.where(F.col("length") < order).select("part", "slice", "length", "grams", "n").groupBy("part")
+               .applyInArrow(_tell_taken, _ddl(_ANSWERS))
+               .union(totals.where(F.col("length") == order).select("slice", "length", "grams", "n", F.lit(b"").alias("taken"))))
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        if not texts.num_rows:
+            return schema.empty_table()
+        pieces = [_tokens(piece.column("text")) for batch in texts.combine_chunks().to_batches() for piece in text_slices(batch)]
+        tokens, at = _joined(pieces)
+        model, known = _automaton(tokens, at, answers, order, total, distinct, discount)
+        base = np.log10((known + 0.5) / (total + 0.5 * (distinct + 1)))
+        return pa.Table.from_arrays(
+            [texts["doc_id"], texts["training"], pa.array(np.diff(at)), pa.array(np.add.reduceat((known > 0).astype(np.int64), at[:-1])),
+             pa.array(np.full(len(at) - 1, total)), pa.array(np.add.reduceat(base, at[:-1])),
+             pa.array(model.walk(tokens, model.alone(known), at))], schema=schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("training", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                         ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    return sliced.groupBy("slice").cogroup(counts.where("total <> n").select("slice", "word", "total").groupBy("slice")).applyInArrow(
-        score, "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+    return sliced.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(score, _ddl(schema))

@@ -95,6 +95,12 @@ def test_automaton_probabilities_sum_to_one(spark, docs):
     assert abs(sum(last.values()) - 1) < 1e-9
 
 
+def test_rare_phrases_count_in_a_large_corpus(spark):
+    rows = [(0, "pad " * 400_000, True), (1, "red green blue", True), (2, "red green blue", True), (3, "red green blue", False), (4, "green red blue", False)]
+    scores = {r.doc_id: r.score for r in ngram_automaton.score_documents(spark.createDataFrame(rows, "doc_id int, text string, training boolean")).collect()}
+    assert scores[3] == pytest.approx(scores[1]) and scores[3] > scores[4] + 5
+
+
 def test_language_and_toxicity_on_held_out_rows(spark):
     rnd = random.Random(5)
     parts = {"xx": ["tha", "ing", "ed"], "yy": ["qué", "ión", "ar"]}
