@@ -2,7 +2,8 @@
 
 Vectors that share a label are cut into shards, each with a graph of its own. Every vector is looked up in every
 shard of its label. A search keeps a beam of the nearest vectors seen and goes on while it finds links; an audit compares
-some of the searches with all vectors of the shard and doubles the beam until they agree. Only confirmed links count.
+some of the searches with all vectors of the shard and doubles the beam until they come upon the nearest vector, be it a
+link or not, and on the links. Only confirmed links count.
 """
 
 from __future__ import annotations
@@ -79,8 +80,8 @@ class SmallWorld:
                         link(other, node, level)
         return SmallWorld(vectors, neighbours)
 
-    def search(self, query: np.ndarray, threshold: float, beam: int) -> np.ndarray:
-        """Nodes found with a similarity of ``threshold`` or more."""
+    def search(self, query: np.ndarray, threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """Nodes found with a similarity of ``threshold`` or more, and for every node whether the search came upon it."""
         node = self.entry
         alike = float(self.vectors[node] @ query)
         for level in range(len(self.neighbours[node]) - 1, 0, -1):
@@ -108,7 +109,7 @@ class SmallWorld:
                 if len(kept) < beam or value > kept[0] or value >= threshold:
                     heapq.heappush(todo, (-value, other))
                     (heapq.heappush if len(kept) < beam else heapq.heappushpop)(kept, value)
-        return np.array(found, np.int64)
+        return np.array(found, np.int64), seen
 
 
 def _vectors(column: pa.ChunkedArray) -> np.ndarray:
@@ -130,10 +131,13 @@ def _search(threshold: float, beam: int, audits: int, recall: float, key: tuple,
     ids, copies = np.asarray(shard["vec_id"]), np.asarray(shard["copies"])
     graph = SmallWorld(_vectors(shard["unit"]), shard["neighbours"].to_pylist())
     sample = np.linspace(0, len(q) - 1, min(audits, len(q))).astype(int)
-    true = (q[sample] @ graph.vectors.T >= threshold).sum(1)
+    alike = q[sample] @ graph.vectors.T
+    true = (alike >= threshold).sum()
+    # Most samples may have no link here, but each has a nearest vector besides itself.
+    nearest = np.where(q_ids[sample][:, None] == ids, -np.inf, alike).argmax(1)
     while beam < len(ids):
-        got = sum(len(graph.search(q[i], threshold, beam)) for i in sample)
-        if got >= recall * true.sum():
+        got = [graph.search(q[i], threshold, beam) for i in sample]
+        if all(seen[n] for (_, seen), n in zip(got, nearest)) and sum(len(found) for found, _ in got) >= recall * true:
             break
         beam *= 2
     n_q, n_s = np.zeros(len(q), np.int64), np.zeros(len(ids), np.int64)
@@ -146,7 +150,7 @@ def _search(threshold: float, beam: int, audits: int, recall: float, key: tuple,
 
     pairs = []
     for i, query in enumerate(q):
-        found = graph.search(query, threshold, beam)
+        found, _ = graph.search(query, threshold, beam)
         found = found[ids[found] != q_ids[i]]
         n_q[i] = copies[found].sum()
         if not same:

@@ -185,6 +185,21 @@ def test_embedding_links_equal_brute_force(spark):
         assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (len(links.get(i, ())), root[i]) for i in root}
 
 
+def test_search_widens_without_links_among_the_samples():
+    rnd = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    shard, queries = unit(rnd.normal(size=(1500, 24))), unit(rnd.normal(size=(1500, 24)))
+    audited = set(np.linspace(0, 1499, 64).astype(int).tolist())
+    copies = [i for i in range(1, 1500, 10) if i not in audited]
+    queries[copies] = unit(shard[copies] + rnd.normal(size=(len(copies), 24)) * 0.02)
+    graph = embedding_graph.SmallWorld.build(shard, links=3, candidates=6)  # so sparse that a narrow search gets lost
+    table = lambda ids, v: pa.table({"vec_id": ids, "copies": np.ones(len(v), np.int64), "unit": [x.tobytes() for x in v]})
+    target = table(np.arange(5000, 6500), shard).append_column("neighbours", pa.array(graph.neighbours, pa.list_(pa.list_(pa.int32()))))
+    key = (pa.scalar(0), pa.scalar(0), pa.scalar(1))
+    found = embedding_graph._search(0.93, 4, 64, 0.999, key, table(np.arange(1500), queries), target).to_pylist()
+    assert {(r["a"], r["b"]) for r in found if r["a"] != r["b"]} == {(i, 5000 + i) for i in copies}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101), (101, 101)], "a bigint, b bigint")
     assert {(r.node, r.root) for r in connected_components(edges, "test").collect()} == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}
