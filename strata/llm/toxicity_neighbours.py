@@ -1,19 +1,19 @@
 """Toxicity from the nearest labelled examples, by exact cosine of TF-IDF vectors.
 
-The terms are whole words and the beginnings of words that mark one label. Examples with the same vector
-share an entry of the index. The index keeps, per term, the largest weight within each block of entries, so a search
-skips every block that cannot hold a nearer example than those found.
+The terms are all whole words and beginnings of words in the examples. Each counts by its rarity and by how unevenly the two
+labels use it. Examples with the same vector share an entry of the index. A search reads the posting lists of rare terms in
+full. Of common terms it first takes the largest weight within each block of entries, and adds up the weights themselves
+only for entries that could still be among the nearest.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.tables import saved
@@ -21,6 +21,7 @@ from strata.llm.words import NON_LETTERS, hash_words, text_slices
 
 _BEGINNINGS = (0, 4, 5)  # whole word, first 4 and first 5 bytes
 _BLOCK = 64
+_COMMON = 0.02  # share of entries from which a term's weights are bounded by block first
 
 
 def _terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -39,15 +40,41 @@ def _terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray
     return np.concatenate(owners), np.concatenate(terms)
 
 
-def _vectors(texts: pa.Array, terms: np.ndarray, idf: np.ndarray) -> Iterator[tuple[int, tuple[tuple[int, float], ...]]]:
-    """Unit TF-IDF vectors as (term, weight) pairs, of the texts that have any known term."""
+def _vectors(texts: pa.Array, terms: np.ndarray, worth: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Unit vectors as terms, their counts and weights, of the texts that have any known term."""
     owner, place = _terms(texts, terms)
     pairs, n = np.unique(owner * max(len(terms), 1) + place, return_counts=True)
     owner, place = np.divmod(pairs, max(len(terms), 1))
-    weight = (1 + np.log(n)) * idf[place]
+    weight = (1 + np.log(n)) * worth[place]
     texts_found, first = np.unique(owner, return_index=True)
-    for text, p, w in zip(texts_found.tolist(), np.split(place, first[1:]), np.split(weight, first[1:])):
-        yield text, tuple(zip(p.tolist(), np.round(w / np.sqrt((w * w).sum()), 6).tolist()))
+    for text, start, stop in zip(texts_found.tolist(), first.tolist(), [*first[1:].tolist(), len(owner)]):
+        w = weight[start:stop]
+        yield text, place[start:stop].astype(np.int32), n[start:stop].astype(np.int32), (w / np.sqrt(w @ w)).astype(np.float32)
+
+
+@dataclass(frozen=True)
+class Lists:
+    """Sparse rows: row i has ``values[codes]`` at ``places``, both from ``at[i]`` to ``at[i + 1]``."""
+
+    at: np.ndarray
+    places: np.ndarray
+    codes: np.ndarray
+    values: np.ndarray
+
+    @staticmethod
+    def build(rows: np.ndarray, places: np.ndarray, values: np.ndarray, size: int) -> Lists:
+        """Every task holds the lists, so they take the smallest types that fit."""
+        small = lambda x: x.astype(np.min_scalar_type(int(x.max(initial=0))))
+        order = np.argsort(rows, kind="stable")
+        values, codes = np.unique(values, return_inverse=True)
+        at = np.append(0, np.cumsum(np.bincount(rows, minlength=size)))
+        return Lists(at.astype(np.int32 if at[-1] < 1 << 31 else np.int64), small(places)[order], small(codes)[order], values)
+
+    def read(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For all that ``rows`` hold: the number of the row among them, place and value."""
+        size = (self.at[rows + 1] - self.at[rows]).astype(np.int64)
+        at = np.arange(size.sum()) + np.repeat(self.at[rows] - np.cumsum(size) + size, size)
+        return np.repeat(np.arange(len(rows)), size), self.places[at], self.values[self.codes[at]]
 
 
 @dataclass(frozen=True)
@@ -55,54 +82,80 @@ class ExampleIndex:
     """Entries (distinct vectors) with how many examples each stands for and how many of them are toxic."""
 
     terms: np.ndarray
-    idf: np.ndarray
-    weights: np.ndarray  # term x entry; entries are in blocks
-    largest: np.ndarray  # term x block
+    worth: np.ndarray
+    row: np.ndarray  # of a common term in ``largest``, else -1
+    rare: Lists  # by term: entries, with the logarithms of counts
+    common: Lists  # by entry: rows of common terms, likewise
+    norm: np.ndarray  # of each entry's vector
+    largest: np.ndarray  # common term x block of entries
     examples: np.ndarray
     toxic: np.ndarray
     ids: np.ndarray  # one example of each entry, as evidence
-    plain_rate: float  # toxic share of the examples without any known term
+    plain_rate: float  # toxic share of the examples without any term
 
     @staticmethod
-    def build(terms: np.ndarray, idf: np.ndarray, rows: list[tuple[int, int, tuple]], plain_rate: float) -> ExampleIndex:
-        """``rows``: (doc_id, label, vector) of every example that has a known term."""
-        n, toxic, ids = Counter(), Counter(), {}
-        for doc_id, label, vector in rows:
-            n[vector] += 1
-            toxic[vector] += label
-            ids[vector] = min(ids.get(vector, doc_id), doc_id)
-        entries = sorted(n)  # by first term, so a block's entries share terms
-        weights = np.zeros((len(terms), -(-max(len(entries), 1) // _BLOCK) * _BLOCK), np.float32)
-        for k, vector in enumerate(entries):
-            for place, weight in vector:
-                weights[place, k] = weight
-        pad = lambda values: np.pad(np.array(values, np.int64), (0, weights.shape[1] - len(values)))
-        return ExampleIndex(terms, idf, weights, weights.reshape(len(terms), weights.shape[1] // _BLOCK, _BLOCK).max(2), pad([n[v] for v in entries]),
-                            pad([toxic[v] for v in entries]), pad([ids[v] for v in entries]), plain_rate)
-
-    def vote(self, vector: tuple[tuple[int, float], ...], k: int) -> tuple[float, list[int]]:
-        """Toxic share of the ``k`` nearest examples by similarity, drawn towards ``plain_rate``, and their ids."""
-        places, query = np.array([p for p, _ in vector]), np.array([w for _, w in vector], np.float32)
-        bounds = query @ self.largest[places]
-        found: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            have, least = 0, 0.0
-            for similarity, entry in found:  # nearest first
-                have, least = have + int(self.examples[entry]), similarity
-                if have >= k:
-                    break
-            if bounds[block] <= 0 or have >= k and bounds[block] < least:
-                break
-            span = slice(block * _BLOCK, block * _BLOCK + _BLOCK)
-            similar = query @ self.weights[places, span]
-            found += [(float(similar[i]), block * _BLOCK + i) for i in np.flatnonzero(similar > 0).tolist()]
-            found.sort(key=lambda x: (-x[0], x[1]))
-            found = found[:k]
+    def build(terms: np.ndarray, worth: np.ndarray, rows: list[tuple[int, int, bytes, bytes]], plain_rate: float) -> ExampleIndex:
+        """``rows``: (doc_id, label, terms, counts) of every example that has a term."""
+        found: dict[tuple[bytes, bytes], list[int]] = {}
+        for doc_id, label, places, counts in rows:
+            entry = found.setdefault((places, counts), [0, 0, doc_id])
+            entry[:] = entry[0] + 1, entry[1] + label, min(entry[2], doc_id)
+        uses = np.zeros(len(terms), np.int64)
+        for places, _ in found:
+            uses[np.frombuffer(places, np.int32)] += 1
+
+        def most_used(vector: tuple[bytes, bytes]) -> tuple[int, bytes]:
+            places = np.frombuffer(vector[0], np.int32)
+            return int(places[uses[places].argmax()]), vector[0]
+
+        entries = sorted(found, key=most_used)  # so a block's entries share terms
+        places = np.frombuffer(b"".join(p for p, _ in entries), np.int32)
+        level = 1 + np.log(np.frombuffer(b"".join(n for _, n in entries), np.int32))
+        entry = np.repeat(np.arange(len(entries), dtype=np.int32), [len(p) // 4 for p, _ in entries])
+        often = uses >= max(_COMMON * len(entries), 1)
+        row = np.where(often, np.cumsum(often) - 1, -1).astype(np.int32)
+        norm = np.sqrt(np.bincount(entry, (level * worth[places]) ** 2, len(entries)))
+        common = often[places]
+        largest = np.zeros((int(often.sum()), -(-len(entries) // _BLOCK)), np.float32)
+        np.maximum.at(largest, (row[places[common]], entry[common] // _BLOCK),
+                      (level * worth[places] / norm[entry])[common].astype(np.float32))
+        n, toxic, ids = np.array([found[v] for v in entries], np.int64).reshape(-1, 3).T
+        return ExampleIndex(terms, worth, row, Lists.build(places[~common], entry[~common], level[~common], len(terms)),
+                            Lists.build(entry[common], row[places[common]], level[common], len(entries)), norm, largest, n, toxic, ids, plain_rate)
+
+    def nearest(self, places: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` entries with the largest cosine above 0, and these cosines, in order."""
+        size, row = len(self.ids), self.row[places]
+        worth = weights * self.worth[places]
+        of, entry, level = self.rare.read(places[row < 0])
+        similar = np.bincount(entry, worth[row < 0][of] * level, size) / self.norm
+        query = np.zeros(len(self.largest))
+        query[row[row >= 0]] = worth[row >= 0]
+        bound = similar + np.repeat(weights[row >= 0] @ self.largest[row[row >= 0]], _BLOCK)[:size] + 1e-5  # rounding
+
+        def add_common(entries: np.ndarray) -> np.ndarray:
+            of, term, level = self.common.read(entries)
+            return similar[entries] + np.bincount(of, query[term] * level, len(entries)) / self.norm[entries]
+
+        entries = np.argpartition(-bound, 2 * k)[:2 * k] if size > 2 * k else np.arange(size)
+        exact = add_common(entries)
+        if size > 2 * k:
+            least = np.partition(exact, -k)[-k]
+            bound[entries] = -1
+            more = np.flatnonzero(bound >= least)
+            entries, exact = np.append(entries, more), np.append(exact, add_common(more))
+        order = np.lexsort((entries, -exact))[:k]
+        order = order[exact[order] > 0]
+        return entries[order], np.minimum(exact[order], 1.0)
+
+    def vote(self, places: np.ndarray, weights: np.ndarray, k: int) -> tuple[float, list[int]]:
+        """Toxic share of the ``k`` nearest examples, drawn towards ``plain_rate``, and their ids. The nearer, the more one counts."""
         left, mass, toxic, ids = k, 1.0, self.plain_rate, []
-        for similarity, entry in found:
+        for entry, similarity in zip(*self.nearest(places, weights, k)):
             n = min(left, int(self.examples[entry]))
-            mass += similarity * n
-            toxic += similarity * n * self.toxic[entry] / self.examples[entry]
+            counts = n * similarity / (1.01 - similarity)  # an equal text outweighs all that merely resemble
+            mass += counts
+            toxic += counts * self.toxic[entry] / self.examples[entry]
             ids.append(int(self.ids[entry]))
             left -= n
             if not left:
@@ -110,13 +163,11 @@ class ExampleIndex:
         return float(toxic / mass), ids
 
 
-def learn(labelled: DataFrame, max_examples: int = 20_000, common: float = 0.01, lift: float = 10.0,
-          least_texts: int = 3) -> ExampleIndex:
+def learn(labelled: DataFrame, max_examples: int = 20_000) -> ExampleIndex:
     """Build the index from ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1); NULL labels are passed over.
 
     Of more rows than ``max_examples``, about that many are taken by a hash of the id: this bounds the index that every
-    task holds. Terms stand in at least ``common`` of one label's distinct texts (and ``least_texts`` of them), and ``lift``
-    times as often there as they could under the other.
+    task holds. All terms of these examples are in it.
     """
     rows = labelled.where("toxic in (0, 1)").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
     share = max_examples / max(rows.count(), 1)
@@ -137,36 +188,32 @@ def learn(labelled: DataFrame, max_examples: int = 20_000, common: float = 0.01,
                     [pa.array(terms.view(np.int64)), pa.array(np.bincount(at, 1 - toxic, len(terms)).astype(np.int64)),
                      pa.array(np.bincount(at, toxic, len(terms)).astype(np.int64))], ["term", "plain", "toxic"])
 
-    texts = rows.groupBy("text").agg(F.max("toxic").alias("toxic"))  # copies of one text must not make a term
+    texts = rows.groupBy("text").agg(F.max("toxic").alias("toxic"))  # copies of one text must not mark a term
     n = {row.toxic: row["count"] for row in texts.groupBy("toxic").count().collect()}
     n0, n1 = n.get(0, 0), n.get(1, 0)
-
-    def marks(label: str, size: int, other: str, other_size: int) -> Column:
-        share = F.col(label) / max(size, 1)
-        return (F.col(label) >= least_texts) & (share >= common) & (share >= lift * (F.col(other) + 1) / (other_size + 1))
-
-    # At most 1 / common terms fit into each word of a text, so few enough to collect.
     found = (texts.mapInArrow(count, "term bigint, plain bigint, toxic bigint").groupBy("term")
-             .agg(F.sum("plain").alias("plain"), F.sum("toxic").alias("toxic"))
-             .where(marks("toxic", n1, "plain", n0) | marks("plain", n0, "toxic", n1)).collect())
-    found.sort(key=lambda row: row.term % (1 << 64))
-    terms = np.array([row.term for row in found], np.int64).view(np.uint64)
-    idf = np.log((1 + sum(n.values())) / (1 + np.array([row.plain + row.toxic for row in found], float)))
+             .agg(F.sum("plain").alias("plain"), F.sum("toxic").alias("toxic")).toArrow())  # bounded by the examples' number
+    terms = np.asarray(found["term"]).view(np.uint64)
+    order = np.argsort(terms)
+    terms, plain, toxic = terms[order], np.asarray(found["plain"])[order], np.asarray(found["toxic"])[order]
+    uneven = np.abs(np.log((toxic + 0.5) / (n1 + 1)) - np.log((plain + 0.5) / (n0 + 1)))
+    worth = np.log((1.5 + n0 + n1) / (0.5 + plain + toxic)) * (0.01 + uneven)  # above 0 for every term
+    shared = labelled.sparkSession.sparkContext.broadcast((terms, worth))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in text_slices(batch):
-                found = dict(_vectors(piece.column("text"), terms, idf))
-                has = pa.array([[{"t": t, "w": w} for t, w in found.get(i, ())] for i in range(piece.num_rows)],
-                               pa.list_(pa.struct([("t", pa.int32()), ("w", pa.float64())])))
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("toxic").cast(pa.int32()), has],
-                                                 ["doc_id", "toxic", "vector"])
+                places, counts = [b""] * piece.num_rows, [b""] * piece.num_rows
+                for text, p, n, _ in _vectors(piece.column("text"), *shared.value):
+                    places[text], counts[text] = p.tobytes(), n.tobytes()
+                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("toxic").cast(pa.int32()), pa.array(places, pa.binary()),
+                                                  pa.array(counts, pa.binary())], ["doc_id", "toxic", "places", "counts"])
 
-    examples = saved(rows.mapInArrow(vectors, "doc_id bigint, toxic int, vector array<struct<t: int, w: double>>"), "toxicity-vectors")
-    plain = examples.where("size(vector) = 0").agg(F.avg("toxic"), F.count("*")).first()
-    listed = [(row.doc_id or 0, row.toxic, tuple((x.t, x.w) for x in row.vector))
-              for row in examples.where("size(vector) > 0").toLocalIterator()]
-    return ExampleIndex.build(terms, idf, listed, (plain[0] or 0.0) * plain[1] / (plain[1] + 1))
+    examples = saved(rows.mapInArrow(vectors, "doc_id bigint, toxic int, places binary, counts binary"), "toxicity-vectors")
+    without = examples.where("length(places) = 0").agg(F.avg("toxic"), F.count("*")).first()
+    listed = [(row.doc_id or 0, row.toxic, bytes(row.places), bytes(row.counts))
+              for row in examples.where("length(places) > 0").toLocalIterator()]
+    return ExampleIndex.build(terms, worth, listed, (without[0] or 0.0) * without[1] / (without[1] + 1))
 
 
 def score(docs: DataFrame, index: ExampleIndex, k: int = 15, threshold: float = 0.7) -> DataFrame:
@@ -182,8 +229,8 @@ def score(docs: DataFrame, index: ExampleIndex, k: int = 15, threshold: float =
         for batch in batches:
             for piece in text_slices(batch):
                 scores, evidence = np.full(piece.num_rows, index.plain_rate), [[] for _ in range(piece.num_rows)]
-                for text, vector in _vectors(piece.column("text"), index.terms, index.idf):
-                    scores[text], evidence[text] = index.vote(vector, k)
+                for text, places, _, weights in _vectors(piece.column("text"), index.terms, index.worth):
+                    scores[text], evidence[text] = index.vote(places, weights, k)
                 yield pa.RecordBatch.from_arrays(
                     [*piece.columns, pa.array(scores), pa.array((scores >= threshold).astype(np.int32)),
                      pa.array(evidence, pa.list_(pa.int64()))], [*piece.schema.names, "score", "predicted", "evidence"])

@@ -118,6 +118,26 @@ def test_language_and_toxicity_on_held_out_rows(spark):
     assert toxicity_neighbours.score(frame, toxicity_neighbours.learn(none)).where("predicted = 1").count() == 0
 
 
+def test_copy_of_an_example_with_rare_words_gets_its_label(spark):
+    rnd = random.Random(8)
+    letters = "abcdefghij"
+    word = lambda i: "".join(letters[int(c)] for c in str(i))
+    # Made up: every toxic example has insults of its own.
+    rows = [(i, " ".join([*(word(rnd.randint(100, 160)) for _ in range(20)), *([f"vile{word(i + 1000)}", f"{word(i + 5000)}scum"] if i % 5 == 0 else [])]),
+             int(i % 5 == 0)) for i in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    alone = spark.createDataFrame([(900, "qqzzwort xxkkwort", 1)], frame.schema)
+    index = toxicity_neighbours.learn(frame.union(alone))
+    scored = toxicity_neighbours.score(frame.union(alone), index).collect()
+    assert all(r.predicted == r.toxic and r.doc_id in r.evidence for r in scored)
+    vectors = {t: (p, w) for t, p, _, w in toxicity_neighbours._vectors(pa.array([r[1] for r in rows]), index.terms, index.worth)}
+    full = np.zeros((len(rows), len(index.terms)))
+    for text, (places, weights) in vectors.items():
+        full[text, places] = weights
+    for text in range(0, 300, 25):
+        assert index.nearest(*vectors[text], 15)[1][:14] == pytest.approx(np.sort(full @ full[text])[::-1][:14], abs=1e-5)
+
+
 def test_mix_reaches_targets(spark, docs):
     rows = source_mix.plan_copies(docs).collect()
     assert len(rows) == docs.count() and all(0 <= r.copies <= 2 and r.score == "mine" for r in rows)
