@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    embedding_graph, language_filters, merge_replay, minhash_groups, ngram_automaton, quality_votes, source_mix,
-    token_store, toxicity_neighbours)
+    embedding_graph, language_filters, merge_replay, minhash_groups, ngram_automaton, quality_votes, ranked_search,
+    repeated_lines, source_mix, token_store, toxicity_neighbours, whitening)
 from strata.llm.tables import saved
 from strata.workspace import new_run_dir, read_feed
 
@@ -87,3 +88,38 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_feed(spark, sf_dir, "documents").select("doc_id", "text", (~_fold(5, 1)).alias("training"))
     return ngram_automaton.score_documents(docs).select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines each document loses to others that hold them too, and a digest of what stays."""
+    docs = read_feed(spark, sf_dir, "documents").select("doc_id", "text")
+    return repeated_lines.drop_repeated_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read_feed(spark, sf_dir, "documents"), read_feed(spark, sf_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding in whole numbers, whitened along its eight leading components, one row per component.
+
+    ``deviation`` is NULL where it doesn't fit 64 bits.
+    """
+    whole = F.transform("embedding", lambda c: F.try_add(F.floor(1024 * c.cast("double")), F.lit(100_000)))
+    vectors = read_feed(spark, sf_dir, "embeddings").select("vec_id", F.when(F.expr(whitening.FINITE), whole).alias("embedding"))
+    model = whitening.learn(vectors, components=8)
+    white = saved(whitening.whiten(vectors, model), "whitened-embeddings")
+    n = F.lit(model.rows).cast("bigint")
+    from_mean = F.zip_with("embedding", F.lit([int(s) for s in model.sums]).cast("array<bigint>"), lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(from_mean, F.lit(0).cast("bigint"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    shares = F.lit([float(v / model.total) for v in model.values]).cast("array<double>")
+    components = len(model.values)
+    error = 0.0
+    if components:
+        _, _, matrix = whitening.covariance(white.select(F.col("whitened").alias("embedding")), components)
+        error = float(abs(matrix - np.eye(components)).max())
+    return (white.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+                    F.get(shares, "place").alias("explained"), F.lit(error).alias("identity_error")))
