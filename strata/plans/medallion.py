@@ -88,9 +88,8 @@ def silver_transactions_job(spark: SparkSession, bronze_transactions: str, bronz
                             max_files_per_trigger: int | None = None,
                             table_name: str = SILVER_TRANSACTIONS) -> DataFrame:
     """Clean, deduplicate and label bronze transactions; append them to silver."""
-    reports = spark.read.parquet(bronze_reports)
     label_facts_stream(spark, stream_table(spark, bronze_transactions, max_files_per_trigger),
-                       reports, layout.data(table_name), layout.checkpoint(table_name),
+                       bronze_reports, layout.data(table_name), layout.checkpoint(table_name),
                        layout.table(table_name), nulls=nulls)
     return spark.table(layout.table(table_name))
 

@@ -166,9 +166,9 @@ def stream_static_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot = f"{base}/clean_reports.parquet"
     clean_reports(read_feed(spark, tables_dir, "fraud_reports")).write.parquet(snapshot)
     bronze = M.bronze_from_tables(tables_dir)
-    label_facts_stream(spark, stream_table(spark, bronze.transactions), spark.read.parquet(snapshot),
-                       f"{base}/labelled.parquet", f"{base}/labelled.checkpoint", reports_cleaned=True)
-    return spark.read.parquet(f"{base}/labelled.parquet").select(
+    labelled = label_facts_stream(spark, stream_table(spark, bronze.transactions), spark.read.parquet(snapshot),
+                                  f"{base}/labelled.parquet", f"{base}/labelled.checkpoint", reports_cleaned=True)
+    return labelled.read().select(
         "id", "customer_id", "amount", "is_fraud", "reporter", "case_ref")
 
 

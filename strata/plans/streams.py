@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import medallion as M
-from strata.sources.files import stream_table
+from strata.sources.parts import ROW_HASHES, PartTable
 from strata.streaming import reports
 
 
@@ -18,7 +18,7 @@ def _silver(spark: SparkSession, tables_dir: str, job: str) -> M.Layout:
 def fraud_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for fraud-marked transactions as they reach silver."""
     layout = _silver(spark, tables_dir, "fraud_alerts")
-    silver = stream_table(spark, layout.data(M.SILVER_TRANSACTIONS))
+    silver = PartTable(spark, layout.data(M.SILVER_TRANSACTIONS), hidden=ROW_HASHES)
     return reports.fraud_alerts_stream(spark, silver, spark.table(layout.table(M.SILVER_CUSTOMERS)),
                                        spark.table(layout.table(M.SILVER_COUNTRIES)),
                                        layout.data("fraud_alerts"), layout.checkpoint("fraud_alerts"))
@@ -27,6 +27,6 @@ def fraud_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-hour counts, amounts and frauds maintained from the silver stream."""
     layout = _silver(spark, tables_dir, "hourly_volume")
-    silver = stream_table(spark, layout.data(M.SILVER_TRANSACTIONS))
+    silver = PartTable(spark, layout.data(M.SILVER_TRANSACTIONS), hidden=ROW_HASHES)
     return reports.hourly_volume_stream(spark, silver, layout.data("hourly_volume"),
                                         layout.checkpoint("hourly_volume"))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import fraud_flag_column
 from strata.operators.enrich import join_countries
-from strata.sources.tables import SnapshotTable, path_exists
+from strata.sources.parts import PartTable
+from strata.sources.tables import SnapshotTable
 from strata.streaming import runner
 
 ALERT_COLUMNS = ("id", "customer_id", "name", "amount", "countryOrig_name", "countryDest_name",
@@ -34,15 +35,19 @@ def fraud_alerts(silver: DataFrame, customers: DataFrame, countries: DataFrame)
     return joined.select(*ALERT_COLUMNS)
 
 
-def fraud_alerts_stream(spark: SparkSession, silver_stream: DataFrame, customers: DataFrame,
-                        countries: DataFrame, target_path: str, checkpoint_path: str,
+def fraud_alerts_stream(spark: SparkSession, silver: PartTable, customers: DataFrame,
+                        countries: DataFrame, target_root: str, checkpoint_path: str,
                         trigger: str = "availableNow") -> DataFrame:
-    alerts = fraud_alerts(silver_stream, customers, countries)
-    if not path_exists(spark, target_path):
-        spark.createDataFrame([], alerts.schema).write.mode("ignore").parquet(target_path)
-    writer = alerts.writeStream.format("parquet").outputMode("append")
-    runner.run(writer, "fraud_alerts", checkpoint_path, trigger, path=target_path)
-    return spark.read.parquet(target_path)
+    """Alerts for all rows that reach ``silver`` while the stream runs, or have since it last did."""
+    target = PartTable(spark, target_root)
+    target.create(fraud_alerts(silver.read(only=()), customers, countries).schema)
+
+    def apply_batch(rows: DataFrame, batch_id: int) -> None:
+        if not target.is_done(rows, batch_id + 1):
+            target.commit(fraud_alerts(rows, customers, countries), F.lit(str(batch_id)), batch_id + 1)
+
+    silver.follow(apply_batch, "fraud_alerts", checkpoint_path, trigger)
+    return target.read()
 
 
 def hourly_volume(silver: DataFrame) -> DataFrame:
@@ -54,10 +59,12 @@ def hourly_volume(silver: DataFrame) -> DataFrame:
     return out.select(F.col("window.start").alias("window_start"), "transactions", "amount_total", "frauds")
 
 
-def hourly_volume_stream(spark: SparkSession, silver_stream: DataFrame, target_root: str,
+def hourly_volume_stream(spark: SparkSession, silver: PartTable | DataFrame, target_root: str,
                          checkpoint_path: str, trigger: str = "availableNow") -> DataFrame:
+    """Hourly volumes of all rows that have reached ``silver``, a table in parts or any stream of its rows."""
     table = SnapshotTable(spark, target_root)
-    table.create(hourly_volume(spark.createDataFrame([], silver_stream.schema)).schema)
+    empty = silver.read(only=()) if isinstance(silver, PartTable) else spark.createDataFrame([], silver.schema)
+    table.create(hourly_volume(empty).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch starts from the same earlier version, so nothing is added twice.
@@ -66,5 +73,8 @@ def hourly_volume_stream(spark: SparkSession, silver_stream: DataFrame, target_r
         table.write(hours.groupBy("window_start").agg(
             *(F.sum(c).alias(c) for c in ("transactions", "amount_total", "frauds"))), version)
 
-    runner.run(silver_stream.writeStream.foreachBatch(apply_batch), "hourly_volume", checkpoint_path, trigger)
+    if isinstance(silver, PartTable):
+        silver.follow(apply_batch, "hourly_volume", checkpoint_path, trigger)
+    else:
+        runner.run(silver.writeStream.foreachBatch(apply_batch), "hourly_volume", checkpoint_path, trigger)
     return table.read()

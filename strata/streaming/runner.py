@@ -10,6 +10,7 @@ caller by ``awaitTermination``.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -40,9 +41,12 @@ def start(writer: DataStreamWriter, name: str, checkpoint: str, trigger: str = "
 
 
 def run(writer: DataStreamWriter, name: str, checkpoint: str, trigger: str = "availableNow",
-        path: str | None = None, poll_seconds: float = 0.5) -> StreamingQuery:
+        path: str | None = None, poll_seconds: float = 0.5, more: Callable[[], bool] | None = None) -> StreamingQuery:
     """Run a stream until it has drained what is available, then return it stopped.
 
+    With ``more`` the stream stays active: each time it has caught up, ``more`` is called, and the run ends once that
+    returns False. It may bring new data or wait for some. This takes a processing-time trigger.
+
     For a processing-time trigger the query is stopped once at least one
     micro-batch has completed, no batch is running and the source reports no
     further data.
@@ -51,6 +55,10 @@ def run(writer: DataStreamWriter, name: str, checkpoint: str, trigger: str = "av
     if trigger in ("availableNow", "once"):
         query.awaitTermination()
         return query
+    if more is not None:
+        query.processAllAvailable()
+        while more():
+            query.processAllAvailable()
     while query.isActive:
         if query.exception() is not None:
             break

@@ -3,30 +3,30 @@
 ``upsert_dimension_stream``
     Reads a bronze table as a stream, cleans each micro-batch, reduces it to
     one row per key (latest delivery day, then the listed sequence columns,
-    then the remaining columns) and merges it into a snapshot table. Batch
-    ``b`` always builds version ``b + 1`` from the newest finished version
-    below it, so a batch replayed after a failure gives the same table.
+    then the remaining columns) and merges it into the parts of the dimension
+    that hold these keys. A column that bronze gains is added to the dimension.
 
 ``label_facts_stream``
-    Reads bronze transactions as a stream, cleans them, drops rows seen in any
-    earlier batch or run (stateful deduplication in the checkpoint), labels
-    them with a snapshot of the cleaned fraud reports, adds balance deltas and
-    appends to the silver table through the exactly-once file sink.
+    Reads bronze transactions as a stream, cleans them, drops rows that an
+    earlier batch or run brought to silver, labels them with the cleaned fraud
+    reports delivered by then, adds balance deltas and appends them.
+
+Both write tables in parts (``sources.parts``): a micro-batch replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.columns import utc_date
 from strata.operators.clean import AUDIT_COLUMN, clean_records
 from strata.operators.enrich import balance_deltas, label_transactions
 from strata.operators.upsert import latest_per_key, reject_null_keys
 from strata.sources.files import CORRUPT_COLUMN
-from strata.sources.tables import SnapshotTable, ensure_table, register_table, path_exists
+from strata.sources.parts import ROW_HASHES, PartTable, key_part, row_hashes
 from strata.streaming import runner
 
 
@@ -73,36 +73,53 @@ def upsert_dimension_stream(spark: SparkSession, source: DataFrame, target_root:
                             checkpoint_path: str, table: str | None = None, key: str = "id",
                             sequence: Sequence[str] = (), nulls: str = "drop",
                             stateful_dedup: bool = False, trigger: str = "availableNow",
-                            name: str | None = None) -> SnapshotTable:
+                            name: str | None = None, parts: int = 32) -> PartTable:
     """Keep a keyed dimension current from a bronze stream (see module docs).
 
     With ``stateful_dedup=True`` a clean row already seen in an earlier batch
     or run is dropped before the upsert, reproducing day-by-day runs with
-    deduplication state (a version A, B, A ends as B).
+    deduplication state (a version A, B, A ends as B). A new dimension is cut into ``parts``.
     """
     clean = clean_dimension(source, nulls)
     if stateful_dedup:
         runner.prefer_rocksdb_state(spark)
         clean = clean.dropDuplicates([c for c in clean.columns if c != AUDIT_COLUMN])
-    target = SnapshotTable(spark, target_root, table, hidden=(AUDIT_COLUMN,))
-    schema_df = reduce_dimension(clean_dimension(spark.createDataFrame([], source.schema), nulls),
-                                 key, sequence, keep_day=True)
-    target.create(schema_df.schema)
+    target = PartTable(spark, target_root, table, hidden=(AUDIT_COLUMN,))
+    target.create(clean.schema)
+    drains = trigger in ("availableNow", "once")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        # Stored rows keep their delivery day and compete with the new ones, so the order in which deliveries
-        # are processed does not matter.
-        stored = target.read(below=version, everything=True)
-        both = stored.unionByName(reduce_dimension(batch, key, sequence, keep_day=True))
-        target.write(reduce_dimension(both, key, sequence, keep_day=True), version)
+        if target.is_done(batch, version):
+            return
+        merge_batch(target, batch, version, key, sequence, parts)
+        if not drains:
+            target.publish()
 
     writer = clean.writeStream.foreachBatch(apply_batch).outputMode("append")
     runner.run(writer, name or f"upsert_{table or 'dimension'}".replace(".", "_"),
                checkpoint_path, trigger)
+    target.publish()
     return target
 
 
+def merge_batch(target: PartTable, batch: DataFrame, version: int, key: str, sequence: Sequence[str], parts: int) -> None:
+    """Merge clean rows into the parts of a dimension that hold their keys; no other part is read or written.
+
+    Stored rows keep their delivery day and compete with the new ones, so the order in which deliveries are processed
+    does not matter.
+    """
+    cut = target.parts(below=version)
+    part = key_part(key, int(cut[0].rsplit("-", 1)[1]) if cut else parts)
+    batch = batch.persist()
+    try:
+        touched = [row[0] for row in batch.select(part).distinct().collect()]
+        both = target.read(below=version, only=touched, everything=True).unionByName(batch, allowMissingColumns=True)
+        target.commit(reduce_dimension(both, key, sequence, keep_day=True).repartition(part), part, version)
+    finally:
+        batch.unpersist()
+
+
 def clean_reports(reports: DataFrame, nulls: str = "drop") -> DataFrame:
     """Fraud reports cleaned as facts: bad dates become NULL, rows stay."""
     return clean_records(drop_corrupt(reports), nulls=nulls, kind="fact")
@@ -126,63 +143,62 @@ def silver_facts(transactions: DataFrame, reports: DataFrame, nulls: str = "drop
     return balance_deltas(label_transactions(clean_facts(transactions, nulls), labels))
 
 
-def snapshot_clean_reports(spark: SparkSession, reports: DataFrame, checkpoint_path: str,
-                           table: str | None, nulls: str = "drop"):
-    """Clean the reports once and store them beside the checkpoint.
-
-    With a catalog ``table`` the snapshot is a bucketed table on ``id`` with as
-    many buckets as the session's shuffle partitions, so each micro-batch's join
-    shuffles only the batch, never the reports. Returns the snapshot frame and
-    the temporary catalog name to drop after the run (its files stay).
-    """
-    location = f"{checkpoint_path.rstrip('/')}.reports/{uuid.uuid4().hex[:12]}"
-    clean = clean_reports(reports, nulls)
-    if not table:
-        clean.write.parquet(location)
-        return spark.read.parquet(location), None
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"{table}__reports_{uuid.uuid4().hex[:8]}"
-    # One task per bucket, hence one file per bucket.
-    clean.repartition(buckets, "id").write.bucketBy(buckets, "id").sortBy("id").option("path", location).saveAsTable(name)
-    return spark.table(name), name
-
-
-def label_facts_stream(spark: SparkSession, source: DataFrame, reports: DataFrame,
-                       target_path: str, checkpoint_path: str, table: str | None = None,
+def label_facts_stream(spark: SparkSession, source: DataFrame, reports: str | DataFrame,
+                       target_root: str, checkpoint_path: str, table: str | None = None,
                        nulls: str = "drop", trigger: str = "availableNow",
                        name: str | None = None, before_sink=None,
-                       reports_cleaned: bool = False) -> str:
+                       reports_cleaned: bool = False, more: Callable[[], bool] | None = None) -> PartTable:
     """Append labelled silver transactions from a bronze stream (see module docs).
 
-    ``reports`` is a batch DataFrame over the bronze reports table; its plan
-    is re-executed for every micro-batch, so each batch sees the reports
-    delivered by then. For a draining run (``availableNow``/``once``) the
-    reports are cleaned once, before the stream starts, into a snapshot beside
-    the checkpoint folder (see ``snapshot_clean_reports``), so micro-batches
-    scan clean, bucketed reports instead of re-cleaning (filtering and
-    deduplicating) and re-shuffling the whole report table each time.
-    ``before_sink`` optionally transforms the labelled stream just before it is
-    written (for audit columns or checks).
+    ``reports`` is the location of the bronze reports, whose files are listed anew for every micro-batch: each batch
+    uses the reports delivered by then. A DataFrame serves as a fixed snapshot. ``before_sink`` optionally transforms the
+    labelled rows just before they are written (for audit columns or checks). ``more`` keeps one run going while
+    data arrive (see ``runner.run``).
+    """
+    target = PartTable(spark, target_root, table, hidden=ROW_HASHES)
+    drains = trigger in ("availableNow", "once")
+
+    def reports_now() -> DataFrame:
+        return spark.read.option("mergeSchema", "true").parquet(reports) if isinstance(reports, str) else reports
+
+    def label(facts: DataFrame) -> DataFrame:
+        labels = reports_now()
+        if not reports_cleaned:
+            # Only the reports of these transactions are cleaned, so the others need not be shuffled.
+            labels = clean_reports(labels.join(facts.select("id").distinct(), "id", "left_semi").select(*labels.columns), nulls)
+        rows = balance_deltas(label_transactions(facts, labels))
+        rows = rows.select(*(c for c in rows.columns if c not in ROW_HASHES), *ROW_HASHES)
+        return before_sink(rows) if before_sink else rows
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if not target.is_done(batch, batch_id + 1):
+            append_unseen(target, clean_facts(batch, nulls), batch_id + 1, label)
+            if not drains:
+                target.publish()
+
+    empty = clean_facts(spark.createDataFrame([], source.schema), nulls)
+    target.create(label(empty.select("*", *row_hashes(empty))).schema)
+    runner.run(source.writeStream.foreachBatch(apply_batch), name or f"silver_{table or 'facts'}".replace(".", "_"),
+               checkpoint_path, trigger, more=more)
+    target.publish()
+    return target
+
+
+def append_unseen(target: PartTable, rows: DataFrame, version: int, finish=lambda rows: rows, time: str = "transaction_date") -> None:
+    """Append those distinct ``rows`` that the table doesn't hold yet, as ``finish`` completes them.
+
+    Copies within the batch are reduced in the tasks that read them, so a row that makes up much of a batch is no burden to
+    any task. Equal rows have equal times: only parts of the months that occur in the batch are searched, and there just
+    two hashes per row.
     """
-    runner.prefer_rocksdb_state(spark)
-    snapshot_table = None
-    if not reports_cleaned and trigger in ("availableNow", "once"):
-        reports, snapshot_table = snapshot_clean_reports(spark, reports, checkpoint_path, table, nulls)
-        reports_cleaned = True
-    joined = silver_facts(source, reports, nulls, reports_cleaned)
-    if before_sink is not None:
-        joined = before_sink(joined)
-    if table:
-        ensure_table(spark, table, joined.schema, target_path)
-    elif not path_exists(spark, target_path):
-        spark.createDataFrame([], joined.schema).write.mode("ignore").parquet(target_path)
-    writer = joined.writeStream.format("parquet").outputMode("append")
+    month = F.lit("any")
+    if time in rows.columns:
+        month = F.coalesce(F.date_format(utc_date(F.col(time)), "yyyy-MM"), F.lit("none"))
+    rows = rows.select("*", *row_hashes(rows)).persist()
     try:
-        runner.run(writer, name or f"silver_{table or 'facts'}".replace(".", "_"),
-                   checkpoint_path, trigger, path=target_path)
+        months = {row[0] for row in rows.select(month).distinct().collect()}
+        held = target.read(below=version, only=lambda part: part.split(".")[0] in months, everything=True)
+        fresh = rows.join(held.select(*ROW_HASHES), list(ROW_HASHES), "left_anti").select(*rows.columns)
+        target.commit(finish(fresh), F.concat(month, F.lit(f".{version}")), version)
     finally:
-        if snapshot_table:
-            spark.sql(f"DROP TABLE IF EXISTS {snapshot_table}")
-    if table:
-        register_table(spark, table, target_path)
-    return target_path
+        rows.unpersist()

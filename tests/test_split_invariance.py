@@ -22,9 +22,9 @@ def test_silver_stream_equals_batch_for_any_split(spark, sf0001, tmp_path_factor
     bucketed = tx.withColumn("_part", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(parts)))
     for p in range(parts):
         bucketed.where(F.col("_part") == p).drop("_part").write.mode("append").parquet(f"{base}/bronze")
-    label_facts_stream(spark, stream_table(spark, f"{base}/bronze", max_files_per_trigger=1), rp,
-                       f"{base}/silver", f"{base}/silver.ck")
-    got = rows_of_df(spark.read.parquet(f"{base}/silver"))
+    silver = label_facts_stream(spark, stream_table(spark, f"{base}/bronze", max_files_per_trigger=1), rp,
+                                f"{base}/silver", f"{base}/silver.ck")
+    got = rows_of_df(silver.read())
     want = rows_of_df(silver_facts(tx, rp))
     assert not diff(got, want), diff(got, want)
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.sources import files as SF
+from strata.sources.parts import PartTable
 from strata.sources.tables import SnapshotTable
 from strata.streaming import bronze as B
 from strata.streaming.silver import label_facts_stream, upsert_dimension_stream
@@ -110,7 +111,8 @@ def test_fact_dedup_across_runs_and_failure_reaches_caller(spark, scratch):
     label_facts_stream(spark, SF.stream_table(spark, src), spark.read.parquet(reports), out, ck)
     spark.createDataFrame([(1, 5.0, *bal, "01-01-2025 00:00:00", d(2025, 1, 5))], schema).write.mode("append").parquet(src)
     label_facts_stream(spark, SF.stream_table(spark, src), spark.read.parquet(reports), out, ck)
-    first = spark.read.parquet(out).collect()
+    silver = PartTable(spark, out)
+    first = silver.read().collect()
     assert len(first) == 1 and first[0].is_fraud == 1.0 and first[0].diffOrig == -5.0
     spark.createDataFrame([(2, 1.0, *bal, "01-01-2025 00:00:00", d(2025, 1, 6))], schema).write.mode("append").parquet(src)
     boom = lambda df: df.withColumn("id", F.when(F.col("id") == 2, F.raise_error(F.lit("bad batch")).cast("bigint"))
@@ -119,7 +121,7 @@ def test_fact_dedup_across_runs_and_failure_reaches_caller(spark, scratch):
         label_facts_stream(spark, SF.stream_table(spark, src), spark.read.parquet(reports), out, ck,
                            before_sink=boom)
     label_facts_stream(spark, SF.stream_table(spark, src), spark.read.parquet(reports), out, ck)
-    assert sorted(r.id for r in spark.read.parquet(out).collect()) == [1, 2]
+    assert sorted(r.id for r in silver.read().collect()) == [1, 2]
 
 
 def test_snapshot_table_replay_rewrites_only_its_version(spark, scratch):
