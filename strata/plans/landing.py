@@ -30,15 +30,16 @@ def header_check(lines: DataFrame) -> DataFrame:
 def malformed_json_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not one valid JSON object.
 
-    A line is parsed as the only element of an array, so text after the object, a second object,
-    single quotes and ``NaN`` all make it malformed.
+    A line is parsed as the only element of an array and as the only value of an object. Whatever follows the object can
+    close one of them but not both, so text after it, a second object, single quotes and ``NaN`` all make it malformed.
     """
-    trimmed = F.trim(F.col("line"))
-    parsed = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), _PROBE_SCHEMA,
-                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    one_object = trimmed.startswith("{") & F.coalesce(F.size(parsed) == 1, F.lit(False))
-    bad = (trimmed != "") & ~one_object
-    return lines.where(bad).select("file_name", "line_no", "line")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    trimmed = F.btrim("line", F.lit(" \t\n\r"))
+    one_object = trimmed.startswith("{")
+    for before, after in (("[", "]"), ('[{"_probe":', "}]")):
+        parsed = F.from_json(F.concat(F.lit(before), "line", F.lit(after)), _PROBE_SCHEMA, strict)
+        one_object &= F.coalesce(F.size(parsed) == 1, F.lit(False))
+    return lines.where((trimmed != "") & ~one_object).select("file_name", "line_no", "line")
 
 
 def _unquote(c):

@@ -47,7 +47,7 @@ def stamp_ingestion_date(df: DataFrame, ingestion_date=None, column: str = "inge
     return df.withColumn(column, value)
 
 
-def first_lines(spark: SparkSession, path: str) -> DataFrame:
+def first_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``(file_name, header)``: the first physical line of every file under ``path``.
 
     Only rows of each file's first split can hold its first line; within a
@@ -75,36 +75,47 @@ def header_mismatches(spark: SparkSession, path: str, expected: str | None = Non
     return heads.where(F.col("header") != F.lit(expected)).select("file_name", "header")
 
 
-def expected_header(spark: SparkSession, path: str) -> tuple[str, list[str]]:
-    """The first file's header line and the files whose header differs from it."""
+def expected_header(spark: SparkSession, path: str | list[str], delimiter: str = ",", header: str = "",
+                    widest: str = "") -> tuple[str, str, list[str]]:
+    """The expected header, the widest that extends it, and the files whose header fits neither.
+
+    Both default to what earlier files had; without any, the first file's header is expected. A file fits if its header
+    begins as expected and continues, if at all, as the widest does.
+    """
     heads = first_lines(spark, path)
     first = heads.orderBy("file_name").first()
     if first is None:
-        return "", []
-    bad = [r.file_name for r in heads.where(F.col("header") != F.lit(first.header))
-           .select("file_name").collect()]
-    return first.header, bad
+        return header, widest, []
+    header = header or first.header
+    widest = widest or header
+    found = F.concat("header", F.lit(delimiter))
+    wider = heads.where(found.startswith(widest + delimiter)).agg(F.max_by("header", F.struct(F.length("header"), "header"))).first()[0]
+    widest = wider or widest
+    fits = found.startswith(header + delimiter) & F.lit(widest + delimiter).startswith(found)
+    return header, widest, [r.file_name for r in heads.where(~fits).select("file_name").collect()]
 
 
-def infer_csv_schema(spark: SparkSession, path: str, exclude_files=(), **options) -> T.StructType:
+def infer_csv_schema(spark: SparkSession, path: str | list[str], exclude_files=(), **options) -> T.StructType:
     """Schema inferred from every record of the accepted CSV files, with raw header names."""
     from strata.sources.tables import list_files
     reader = spark.read.options(**csv_options(**options)).option("inferSchema", "true")
     # Spark reports a row's file as an escaped URI; a folder listing gives plain paths.
     skip = {unquote(urlsplit(name).path) for name in exclude_files}
     if skip:
-        files = [f for f in list_files(spark, path) if re.sub(r"^[a-zA-Z][\w+.-]*:(//[^/]*)?", "", f) not in skip]
-        return reader.csv(files).schema
+        listed = [f for p in ([path] if isinstance(path, str) else path) for f in list_files(spark, re.sub(r"\\(.)", r"\1", p))]
+        files = [f for f in listed if re.sub(r"^[a-zA-Z][\w+.-]*:(//[^/]*)?", "", f) not in skip]
+        return reader.csv(files).schema if files else T.StructType()
     return reader.option("recursiveFileLookup", "true").csv(path).schema
 
 
-def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
+def infer_json_schema(spark: SparkSession, path: str | list[str], drop_empty: bool = False) -> T.StructType:
     """Schema inferred from every JSON line: the type covering all values of
     each field, plus ``_corrupt_record`` when some line is not valid JSON.
 
-    Inference is a distributed pass over the folder; a declared schema avoids it.
+    Inference is a distributed pass over the files; a declared schema avoids it. With ``drop_empty`` a field without any
+    value, whose type can't be told, is left out.
     """
-    return spark.read.option("recursiveFileLookup", "true")\
+    return spark.read.option("recursiveFileLookup", "true").option("dropFieldIfAllNull", str(drop_empty).lower())\
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).json(path).schema
 
 

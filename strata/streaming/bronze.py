@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from strata.functions.columns import sanitize_names
 from strata.sources import files
+from strata.sources.landed import LandingLog, NewFiles, merged_type, names_in
 from strata.sources.tables import ensure_database, path_exists, register_table
 from strata.streaming import runner
 
@@ -30,6 +31,7 @@ class IngestResult:
     table: str | None
     path: str
     rejected_files: list[str] = field(default_factory=list)
+    inspected_files: int = 0
     batches: list[dict] = field(default_factory=list)
 
 
@@ -43,17 +45,19 @@ def _widens(old: T.DataType, new: T.DataType) -> bool:
     return old == new
 
 
-def _check_compatible(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Fail if a column already in the bronze table would change type; structs may gain fields."""
-    if not path_exists(spark, path):
-        return
+def _schema_of_files(spark: SparkSession, path: str) -> T.StructType:
+    """Schema of a bronze table about which no run has stored anything."""
     try:
-        current = spark.read.option("mergeSchema", "true").parquet(path).schema
+        return spark.read.option("mergeSchema", "true").parquet(path).schema if path_exists(spark, path) else T.StructType()
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # no file yet
-            return
+            return T.StructType()
         raise
-    have = {f.name: f.dataType for f in current.fields}
+
+
+def _refuse_changes(known: T.StructType, schema: T.StructType) -> None:
+    """Fail if a column already in the bronze table would change type; structs may gain fields."""
+    have = {f.name: f.dataType for f in known.fields}
     for f in schema.fields:
         if f.name in have and not _widens(have[f.name], f.dataType):
             raise ValueError(
@@ -73,7 +77,6 @@ def _batch_log(query) -> list[dict]:
 
 def _append(spark: SparkSession, df: DataFrame, target_path: str, checkpoint_path: str,
             table: str | None, name: str, trigger: str, partition_by: list[str] | None) -> list[dict]:
-    _check_compatible(spark, target_path, df.schema)
     writer = df.writeStream.format("parquet").outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -95,21 +98,28 @@ def ingest_csv(spark: SparkSession, landing_path: str, target_path: str, checkpo
 
     Without ``schema`` the types are inferred from every accepted record and
     the raw header names are sanitised. Files whose header differs from the
-    first file's are skipped and returned in ``rejected_files``. With a
-    declared ``schema`` its names and types are used as given.
+    first file's are skipped and returned in ``rejected_files``, unless it only
+    gained columns at the end: these are added to bronze as text. With a
+    declared ``schema`` its names and types are used as given. Only files that no
+    earlier run has met are opened for this.
     """
     opts = files.csv_options(delimiter, escape, multi_line)
+    log = LandingLog(spark, f"{checkpoint_path.rstrip('/')}.landing")
+    new = log.unseen(landing_path)
     rejected: list[str] = []
-    header = ""
-    if check_header:
-        header, rejected = files.expected_header(spark, landing_path)
-    if schema is None or (isinstance(schema, T.StructType) and not schema.fields):
-        raw = files.infer_csv_schema(spark, landing_path, rejected, delimiter=delimiter,
-                                     escape=escape, multi_line=multi_line)
-        names = sanitize_names(raw.fieldNames())
-        read_schema = T.StructType([T.StructField(n, f.dataType, True) for n, f in zip(names, raw.fields)])
+    header, widest = log.header, log.widest
+    if check_header and new.paths:
+        header, widest, rejected = files.expected_header(spark, new.paths, delimiter, header, widest)
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    if schema is None or not schema.fields:
+        read_schema = _inferred_csv(spark, log, new, rejected, delimiter, escape, multi_line)
     else:
-        read_schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        read_schema = schema
+    if check_header:  # columns that the feed has gained since its first delivery
+        gained = [n for n in sanitize_names(names_in(widest, delimiter))[len(names_in(header, delimiter)):]
+                  if n not in read_schema.fieldNames()]
+        read_schema = T.StructType([*read_schema.fields, *(T.StructField(n, T.StringType()) for n in gained)])
     stream = files.stream_files(spark, "csv", landing_path, read_schema,
                                 {**opts, "enforceSchema": "true", "recursiveFileLookup": "true"},
                                 max_files_per_trigger)
@@ -119,8 +129,33 @@ def ingest_csv(spark: SparkSession, landing_path: str, target_path: str, checkpo
     if database:
         ensure_database(spark, database)
     name = f"bronze_{(table or 'csv').replace('.', '_')}"
+    _refuse_changes(*((log.schema, read_schema) if log.schema else (_schema_of_files(spark, target_path), stream.schema)))
     batches = _append(spark, stream, target_path, checkpoint_path, table, name, trigger, partition_by)
-    return IngestResult(table, target_path, rejected, batches)
+    log.record(new, rejected, header, widest, read_schema)
+    return IngestResult(table, target_path, rejected, new.count, batches)
+
+
+def _inferred_csv(spark: SparkSession, log: LandingLog, new: NewFiles, rejected: list[str],
+                  delimiter: str, escape: str, multi_line: bool) -> T.StructType:
+    """Bronze names and types of a CSV feed, from its new files and what was stored about the earlier ones."""
+    if not new.paths:
+        return log.schema or T.StructType()
+    options = dict(delimiter=delimiter, escape=escape, multi_line=multi_line)
+    raw = files.infer_csv_schema(spark, new.paths, rejected, **options)
+    found = T.StructType([T.StructField(n, f.dataType) for n, f in zip(sanitize_names(raw.fieldNames()), raw.fields)])
+    if log.schema is None:
+        return found
+    merged = merged_type(log.schema, found)
+    # A column that is empty in the new files looks like text.
+    text = [f.name for f in merged.fields if f.name in log.schema.fieldNames() and f.dataType == T.StringType() != log.schema[f.name].dataType]
+    if text:
+        rows = spark.read.options(**files.csv_options(**options)).schema(
+            T.StructType([T.StructField(f.name, T.StringType()) for f in found.fields])).csv(new.paths)
+        filled = rows.agg(*(F.count(f"`{c}`").alias(c) for c in text)).first()
+        merged = T.StructType([log.schema[f.name] if f.name in text and not filled[f.name] else f for f in merged.fields])
+    return merged
+
+
 
 
 def ingest_json(spark: SparkSession, landing_path: str, target_path: str, checkpoint_path: str,
@@ -141,19 +176,22 @@ def ingest_json(spark: SparkSession, landing_path: str, target_path: str, checkp
     transforms the stream just before it is written (for audit columns or checks).
     """
     declared = schema is not None and not (isinstance(schema, T.StructType) and not schema.fields)
+    log = LandingLog(spark, f"{checkpoint_path.rstrip('/')}.landing")
+    new = log.unseen(landing_path)
+    options = {"recursiveFileLookup": "true"}
     if declared:
-        read_schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        stream = files.stream_files(spark, "json", landing_path, read_schema,
-                                    {"recursiveFileLookup": "true"}, max_files_per_trigger)
+        raw = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     else:
-        raw = files.apply_hints(files.infer_json_schema(spark, landing_path), schema_hints)
+        raw = log.schema or T.StructType()
+        if new.paths:
+            found = files.infer_json_schema(spark, new.paths, drop_empty=log.schema is not None)
+            raw = merged_type(raw, files.apply_hints(found, schema_hints))
         raw = T.StructType([f for f in raw.fields if f.name != files.CORRUPT_COLUMN])
         if keep_corrupt:  # also when no line is malformed yet
             raw = raw.add(files.CORRUPT_COLUMN, T.StringType())
-        stream = files.stream_files(spark, "json", landing_path, raw,
-                                    {"recursiveFileLookup": "true",
-                                     "columnNameOfCorruptRecord": files.CORRUPT_COLUMN},
-                                    max_files_per_trigger)
+        options["columnNameOfCorruptRecord"] = files.CORRUPT_COLUMN
+    stream = files.stream_files(spark, "json", landing_path, raw, options, max_files_per_trigger)
+    if not declared:
         stream = files.rename_sanitised(stream)
     if with_file_name:
         stream = stream.withColumn("_file_name", F.col("_metadata.file_path"))
@@ -163,8 +201,10 @@ def ingest_json(spark: SparkSession, landing_path: str, target_path: str, checkp
     if database:
         ensure_database(spark, database)
     name = f"bronze_{(table or 'json').replace('.', '_')}"
+    _refuse_changes(*((log.schema, raw) if log.schema else (_schema_of_files(spark, target_path), stream.schema)))
     batches = _append(spark, stream, target_path, checkpoint_path, table, name, trigger, partition_by)
-    return IngestResult(table, target_path, [], batches)
+    log.record(new, [], "", "", raw)
+    return IngestResult(table, target_path, [], new.count, batches)
 
 
 def ingest_json_batches(spark: SparkSession, landing_path: str, target_path: str,
@@ -189,15 +229,16 @@ def ingest_json_batches(spark: SparkSession, landing_path: str, target_path: str
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         data_path = f"{target_path.rstrip('/')}/batch-{batch_id:010d}-{uuid.uuid4().hex[:12]}"
-        batch.drop("_source_file").write.mode("errorifexists").parquet(data_path)
-        (batch.groupBy(F.col("_source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
+        batch.write.mode("errorifexists").parquet(data_path)
+        # Counted on the one column just written, so no file is parsed twice.
+        (spark.read.schema("_source_file string").parquet(data_path).groupBy(F.col("_source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
          .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "file_name", "rows",
                  F.lit(data_path).alias("data_path"))
          .write.mode("append").parquet(log_path))
 
     writer = stream.writeStream.foreachBatch(apply_batch)
     query = runner.run(writer, "bronze_json_batches", checkpoint_path, trigger)
-    return IngestResult(None, target_path, [], _batch_log(query))
+    return IngestResult(None, target_path, batches=_batch_log(query))
 
 
 def read_batches(spark: SparkSession, log_path: str) -> tuple[DataFrame, DataFrame]:
@@ -210,4 +251,4 @@ def read_batches(spark: SparkSession, log_path: str) -> tuple[DataFrame, DataFra
     chosen = log.groupBy("batch_id").agg(F.max("data_path").alias("data_path"))
     log = log.join(chosen, ["batch_id", "data_path"], "left_semi").dropDuplicates(["batch_id", "file_name"])
     paths = [r.data_path for r in chosen.select("data_path").collect()]
-    return log.drop("data_path"), spark.read.parquet(*paths)
+    return log.drop("data_path"), spark.read.option("mergeSchema", "true").parquet(*paths).drop("_source_file")

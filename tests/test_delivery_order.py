@@ -48,8 +48,8 @@ def test_a_version_that_returns_is_current_again(spark):
 
 
 def test_only_single_json_objects_are_well_formed(spark):
-    good = ['{"a":1}', ' {"a": {"b": [1, null]}} ', "{}", ""]
-    bad = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{'a':1}", '{"a":NaN}', "[1]", '{"a":', "7"]
+    good = ['{"a":1}', ' {"a": {"b": [1, null]}} ', "{}", "", '\t{"a":1}\t', " \t"]
+    bad = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{'a':1}", '{"a":NaN}', "[1]", '{"a":', "7", '{"a":1}]', '{"a":1}] x', '{"a":1}}', '{"a":1}}]', '{"a":1}]}']
     lines = spark.createDataFrame([("f", i, line) for i, line in enumerate(good + bad)], "file_name string, line_no int, line string")
     assert {r.line for r in malformed_json_lines(lines).collect()} == set(bad)
 
