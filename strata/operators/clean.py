@@ -87,6 +87,28 @@ def ensure_key(df: DataFrame, key: str = "id", fallback: str = "numeric_code") -
     return df.withColumn(key, F.col(f"`{fallback}`"))
 
 
+def conform(df: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """Give the columns that ``schema`` names its types, NULL where a value has none in that type; others stay.
+
+    For feeds that send numbers as text now and then. NaN isn't a number here.
+    """
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    have = {f.name: f.dataType for f in df.schema.fields}
+    casts = {f.name: F.col(f"`{f.name}`").try_cast(f.dataType) for f in schema.fields if have.get(f.name, f.dataType) != f.dataType}
+    real = (T.FloatType, T.DoubleType)
+    return df.withColumns({c: F.nanvl(value, F.lit(None).cast(schema[c].dataType)) if isinstance(schema[c].dataType, real) else value
+                           for c, value in casts.items()})
+
+
+def conform_failures(df: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """``column`` and ``failures``: how many values ``conform`` would turn into NULL. One pass, without a shuffle of rows."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = [f.name for f in schema.fields if f.name in df.columns]
+    after = conform(df.select(*(F.col(f"`{c}`").alias(f"was {c}") for c in names), *names), schema)
+    counts = after.agg(*(F.count_if(F.col(f"`was {c}`").isNotNull() & F.col(f"`{c}`").isNull()).alias(c) for c in names))
+    return counts.unpivot([], names, "column", "failures")
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 

@@ -63,10 +63,17 @@ class BronzeLocations:
     reports: str
 
 
+def bronze_stream(spark: SparkSession, location: str, layout: Layout, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A bronze table as a stream, with all columns its name shows: single files may lack those added later."""
+    table = layout.table(location.rsplit("/", 1)[-1].removesuffix(".parquet"))
+    schema = spark.table(table).schema if spark.catalog.tableExists(table) else None
+    return stream_table(spark, location, max_files_per_trigger, schema)
+
+
 def silver_countries_job(spark: SparkSession, bronze: str, layout: Layout,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean bronze countries and upsert them by ``id`` into the silver dimension."""
-    upsert_dimension_stream(spark, stream_table(spark, bronze, max_files_per_trigger),
+    upsert_dimension_stream(spark, bronze_stream(spark, bronze, layout, max_files_per_trigger),
                             layout.data(SILVER_COUNTRIES), layout.checkpoint(SILVER_COUNTRIES),
                             layout.table(SILVER_COUNTRIES), key="id")
     return spark.table(layout.table(SILVER_COUNTRIES))
@@ -76,7 +83,7 @@ def silver_customers_job(spark: SparkSession, bronze: str, layout: Layout,
                          max_files_per_trigger: int | None = None,
                          stateful_dedup: bool = False) -> DataFrame:
     """Clean bronze customers and upsert the current version of each into silver."""
-    upsert_dimension_stream(spark, stream_table(spark, bronze, max_files_per_trigger),
+    upsert_dimension_stream(spark, bronze_stream(spark, bronze, layout, max_files_per_trigger),
                             layout.data(SILVER_CUSTOMERS), layout.checkpoint(SILVER_CUSTOMERS),
                             layout.table(SILVER_CUSTOMERS), key="id",
                             sequence=CUSTOMER_SEQUENCE, stateful_dedup=stateful_dedup)
@@ -88,7 +95,7 @@ def silver_transactions_job(spark: SparkSession, bronze_transactions: str, bronz
                             max_files_per_trigger: int | None = None,
                             table_name: str = SILVER_TRANSACTIONS) -> DataFrame:
     """Clean, deduplicate and label bronze transactions; append them to silver."""
-    label_facts_stream(spark, stream_table(spark, bronze_transactions, max_files_per_trigger),
+    label_facts_stream(spark, bronze_stream(spark, bronze_transactions, layout, max_files_per_trigger),
                        bronze_reports, layout.data(table_name), layout.checkpoint(table_name),
                        layout.table(table_name), nulls=nulls)
     return spark.table(layout.table(table_name))
@@ -168,16 +175,18 @@ def gold_table(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> D
     return gold_from_bronze(spark, bronze, layout)
 
 
-def gold_plan(spark: SparkSession, tables_dir: str, customers: DataFrame | None = None) -> DataFrame:
+def gold_plan(spark: SparkSession, tables_dir: str, customers: DataFrame | None = None, before: str | None = None) -> DataFrame:
     """Gold as one lazy plan over the feed tables, nothing written.
 
-    ``customers`` replaces the dimension of current customers.
+    ``customers`` replaces the dimension of current customers. With ``before``, only deliveries of earlier days count.
 
     A report over it joins and shuffles only the columns it uses. Hot customers are counted on the feed's one
     column before anything is cleaned; which keys count as hot never changes the rows.
     """
     from strata.streaming.silver import dimension_batch, silver_facts
     feed = {name: read_feed(spark, tables_dir, table) for name, table in FEED_TABLES.items()}
+    if before:
+        feed = {name: rows.where(F.col(AUDIT_COLUMN) < F.lit(before).cast("date")) for name, rows in feed.items()}
     if customers is None:
         customers = dimension_batch(feed["customers"], sequence=CUSTOMER_SEQUENCE)
     return gold_transactions(

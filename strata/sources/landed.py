@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from strata.sources.tables import path_exists
 
 _COLUMNS = "run int, file_name string, status string, header string, widest string, schema string"
+_SCHEME = "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -64,6 +65,19 @@ class LandingLog:
         """One row per landing file met so far."""
         return self.spark.read.schema(_COLUMNS).parquet(f"{self.path}/files")
 
+    def account(self, bronze: DataFrame) -> DataFrame:
+        """Every landing file with its run and status, the ``records`` it gave ``bronze`` and the ``malformed`` among them.
+
+        ``bronze`` must have been loaded ``with_file_name``.
+        """
+        corrupt = F.count("_corrupt_record") if "_corrupt_record" in bronze.columns else F.lit(0)
+        # Rows name their file by an escaped URI, a listing by a plain path.
+        path = F.url_decode(F.replace(F.regexp_replace("_file_name", _SCHEME, ""), F.lit("+"), F.lit("%2B")))
+        counts = bronze.groupBy(path.alias("path")).agg(F.count("*").alias("records"), corrupt.cast("bigint").alias("malformed"))
+        files = self.read().withColumn("path", F.regexp_replace("file_name", _SCHEME, ""))
+        return files.join(counts, "path", "left").select(
+            "file_name", "run", "status", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("records", "malformed")))
+
     def unseen(self, landing: str) -> NewFiles:
         """List the folder, without opening a file, and fix which files this run looks into."""
         files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
@@ -84,7 +98,7 @@ class LandingLog:
         if not new.count:
             return
         files = self.spark.read.schema("file_name string").parquet(new.listing)
-        plain = F.regexp_replace("file_name", "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+        plain = F.regexp_replace("file_name", _SCHEME, "")
         bad = plain.isin([_plain(name) for name in rejected]) if rejected else F.lit(False)
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         files.select(F.lit(new.run).alias("run"), "file_name", F.when(bad, "rejected").otherwise("loaded").alias("status"),

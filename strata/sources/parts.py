@@ -110,7 +110,7 @@ class PartTable:
         rows.withColumn(PART, part).write.partitionBy(PART).parquet(f"{self.root}/data/{folder}")
         new = {name.split("=", 1)[1]: f"{folder}/{name}" for name in list_dirs(self.spark, f"{self.root}/data/{folder}")}
         parts = {p: f for p, f in before["parts"].items() if p not in set(replaced)} | new
-        self._commit(version, widened(T.StructType.fromJson(before["schema"]), rows.schema), parts, list(new.values()) if announce else [])
+        self._commit(version, widened(T.StructType.fromJson(before["schema"]), rows.drop(PART).schema), parts, list(new.values()) if announce else [])
 
     def _commit(self, version: int, schema: T.StructType, parts: dict[str, str], added: list[str]) -> None:
         name = f"{version:010d}.{time.time_ns():016x}{uuid.uuid4().hex[:6]}.json"

@@ -85,6 +85,8 @@ def register_table(spark: SparkSession, table: str, location: str, fmt: str = "p
     """
     _check_ident(table)
     if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType == "VIEW":  # reads the location each time it is used
+            return
         current = spark.table(table).schema
         latest = spark.read.format(fmt).option("mergeSchema", "true").load(location).schema
         extra = [f for f in latest.fields if f.name not in set(current.fieldNames())]

@@ -93,7 +93,7 @@ def ingest_csv(spark: SparkSession, landing_path: str, target_path: str, checkpo
                escape: str = '"', schema: T.StructType | str | None = None, multi_line: bool = True,
                ingestion_date="path", max_files_per_trigger: int | None = None,
                trigger: str = "availableNow", check_header: bool = True,
-               partition_by: list[str] | None = None) -> IngestResult:
+               partition_by: list[str] | None = None, with_file_name: bool = False) -> IngestResult:
     """Append a folder of CSV files (header row) to a bronze Parquet table.
 
     Without ``schema`` the types are inferred from every accepted record and
@@ -125,6 +125,8 @@ def ingest_csv(spark: SparkSession, landing_path: str, target_path: str, checkpo
                                 max_files_per_trigger)
     if rejected:
         stream = stream.where(~F.col("_metadata.file_path").isin(rejected))
+    if with_file_name:
+        stream = stream.withColumn("_file_name", F.col("_metadata.file_path"))
     stream = files.stamp_ingestion_date(stream, ingestion_date)
     if database:
         ensure_database(spark, database)

@@ -16,6 +16,7 @@ Both write tables in parts (``sources.parts``): a micro-batch replayed after a f
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from strata.operators.clean import AUDIT_COLUMN, clean_records
 from strata.operators.enrich import balance_deltas, label_transactions
 from strata.operators.upsert import latest_per_key, reject_null_keys
 from strata.sources.files import CORRUPT_COLUMN
-from strata.sources.parts import ROW_HASHES, PartTable, key_part, row_hashes
+from strata.sources.parts import PART, ROW_HASHES, PartTable, key_part, row_hashes
 from strata.streaming import runner
 
 
@@ -156,7 +157,6 @@ def label_facts_stream(spark: SparkSession, source: DataFrame, reports: str | Da
     data arrive (see ``runner.run``).
     """
     target = PartTable(spark, target_root, table, hidden=ROW_HASHES)
-    drains = trigger in ("availableNow", "once")
 
     def reports_now() -> DataFrame:
         return spark.read.option("mergeSchema", "true").parquet(reports) if isinstance(reports, str) else reports
@@ -170,18 +170,27 @@ def label_facts_stream(spark: SparkSession, source: DataFrame, reports: str | Da
         rows = rows.select(*(c for c in rows.columns if c not in ROW_HASHES), *ROW_HASHES)
         return before_sink(rows) if before_sink else rows
 
+    append_distinct_stream(spark, source, lambda rows: clean_facts(rows, nulls), target, checkpoint_path,
+                           name or f"silver_{table or 'facts'}".replace(".", "_"), label, trigger, more)
+    return target
+
+
+def append_distinct_stream(spark: SparkSession, source: DataFrame, clean: Callable[[DataFrame], DataFrame], target: PartTable,
+                           checkpoint_path: str, name: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                           trigger: str = "availableNow", more: Callable[[], bool] | None = None) -> None:
+    """Append every distinct row that ``clean`` makes of a stream once, over all batches and runs, as ``finish`` completes it."""
+    drains = trigger in ("availableNow", "once")
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if not target.is_done(batch, batch_id + 1):
-            append_unseen(target, clean_facts(batch, nulls), batch_id + 1, label)
+            append_unseen(target, clean(batch), batch_id + 1, finish)
             if not drains:
                 target.publish()
 
-    empty = clean_facts(spark.createDataFrame([], source.schema), nulls)
-    target.create(label(empty.select("*", *row_hashes(empty))).schema)
-    runner.run(source.writeStream.foreachBatch(apply_batch), name or f"silver_{table or 'facts'}".replace(".", "_"),
-               checkpoint_path, trigger, more=more)
+    empty = clean(spark.createDataFrame([], source.schema))
+    target.create(finish(empty.select("*", *row_hashes(empty))).schema)
+    runner.run(source.writeStream.foreachBatch(apply_batch), name, checkpoint_path, trigger, more=more)
     target.publish()
-    return target
 
 
 def append_unseen(target: PartTable, rows: DataFrame, version: int, finish=lambda rows: rows, time: str = "transaction_date") -> None:
@@ -202,3 +211,19 @@ def append_unseen(target: PartTable, rows: DataFrame, version: int, finish=lambd
         target.commit(finish(fresh), F.concat(month, F.lit(f".{version}")), version)
     finally:
         rows.unpersist()
+
+
+def recompute_facts(target: PartTable, ids: DataFrame, transactions: DataFrame, reports: DataFrame, nulls: str = "drop") -> None:
+    """Replace the silver rows of some transaction ids by what all bronze rows now say about them.
+
+    Only parts that hold such an id are rewritten. ``ids`` must not change with silver, so it should be a stored table.
+    """
+    stored = target.read(everything=True).withColumn(PART, F.regexp_extract("_metadata.file_path", f"{PART}=([^/]+)", 1))
+    touched = [row[0] for row in stored.join(ids, "id", "left_semi").select(PART).distinct().collect()]
+    kept = stored.where(F.col(PART).isin(touched)).join(ids, "id", "left_anti").select(*stored.columns)
+    clean = clean_facts(transactions.join(ids, "id", "left_semi").select(*transactions.columns), nulls)
+    labels = clean_reports(reports.join(ids, "id", "left_semi").select(*reports.columns), nulls)
+    fresh = balance_deltas(label_transactions(clean.select("*", *row_hashes(clean)), labels))
+    month = F.coalesce(F.date_format(utc_date(F.col("transaction_date")), "yyyy-MM"), F.lit("none"))
+    fresh = fresh.withColumn(PART, F.concat(month, F.lit(f".{uuid.uuid4().hex[:12]}")))
+    target.commit(kept.unionByName(fresh), F.col(PART), replaced=touched)
