@@ -1,9 +1,9 @@
 """Toxicity from the nearest labelled examples, by exact cosine of TF-IDF vectors.
 
-The terms are all whole words and beginnings of words in the examples. Each counts by its rarity and by how unevenly the two
+The terms are all words in the examples. Each counts by its rarity and by how unevenly the two
 labels use it. Examples with the same vector share an entry of the index. A search reads the posting lists of rare terms in
-full. Of common terms it first takes the largest weight within each block of entries, and adds up the weights themselves
-only for entries that could still be among the nearest.
+full. What common terms can add is bounded by their largest weight within each block of entries, and by the length of the
+entry's vector in these terms. Their weights are added up only for entries that could still be among the nearest.
 """
 
 from __future__ import annotations
@@ -19,25 +19,21 @@ from pyspark.sql import functions as F
 from strata.llm.tables import saved
 from strata.llm.words import NON_LETTERS, hash_words, text_slices
 
-_BEGINNINGS = (0, 4, 5)  # whole word, first 4 and first 5 bytes
-_BLOCK = 64
+_BLOCK = 16
 _COMMON = 0.02  # share of entries from which a term's weights are bounded by block first
 
 
 def _terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(text number, term) of all words; with ``known`` (sorted), only its terms, as places in it."""
-    owners, terms = [], []
-    for prefix in _BEGINNINGS:
-        hashes, at = hash_words(texts, NON_LETTERS, prefix)
-        hashes ^= np.uint64(prefix)
-        owner = np.repeat(np.arange(len(texts)), np.diff(at))
-        if known is not None:
-            place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-            hit = known[place] == hashes if len(known) else np.zeros(len(hashes), bool)
-            owner, hashes = owner[hit], place[hit]
-        owners.append(owner)
-        terms.append(hashes)
-    return np.concatenate(owners), np.concatenate(terms)
+    terms, at = hash_words(texts, NON_LETTERS)
+    owner = np.repeat(np.arange(len(texts)), np.diff(at))
+    if known is None:
+        return owner, terms
+    if not len(known):
+        return owner[:0], np.empty(0, np.int64)
+    place = np.minimum(np.searchsorted(known, terms), len(known) - 1)
+    hit = known[place] == terms
+    return owner[hit], place[hit]
 
 
 def _vectors(texts: pa.Array, terms: np.ndarray, worth: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -88,6 +84,7 @@ class ExampleIndex:
     common: Lists  # by entry: rows of common terms, likewise
     norm: np.ndarray  # of each entry's vector
     largest: np.ndarray  # common term x block of entries
+    common_norm: np.ndarray  # length of each entry's unit vector in common terms
     examples: np.ndarray
     toxic: np.ndarray
     ids: np.ndarray  # one example of each entry, as evidence
@@ -119,9 +116,10 @@ class ExampleIndex:
         largest = np.zeros((int(often.sum()), -(-len(entries) // _BLOCK)), np.float32)
         np.maximum.at(largest, (row[places[common]], entry[common] // _BLOCK),
                       (level * worth[places] / norm[entry])[common].astype(np.float32))
+        common_norm = np.sqrt(np.bincount(entry[common], ((level * worth[places])[common]) ** 2, len(entries))) / norm
         n, toxic, ids = np.array([found[v] for v in entries], np.int64).reshape(-1, 3).T
         return ExampleIndex(terms, worth, row, Lists.build(places[~common], entry[~common], level[~common], len(terms)),
-                            Lists.build(entry[common], row[places[common]], level[common], len(entries)), norm, largest, n, toxic, ids, plain_rate)
+                            Lists.build(entry[common], row[places[common]], level[common], len(entries)), norm, largest, common_norm, n, toxic, ids, plain_rate)
 
     def nearest(self, places: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` entries with the largest cosine above 0, and these cosines, in order."""
@@ -131,7 +129,9 @@ class ExampleIndex:
         similar = np.bincount(entry, worth[row < 0][of] * level, size) / self.norm
         query = np.zeros(len(self.largest))
         query[row[row >= 0]] = worth[row >= 0]
-        bound = similar + np.repeat(weights[row >= 0] @ self.largest[row[row >= 0]], _BLOCK)[:size] + 1e-5  # rounding
+        ours = weights[row >= 0]
+        by_block = np.repeat(ours @ self.largest[row[row >= 0]], _BLOCK)[:size]
+        bound = similar + np.minimum(by_block, np.linalg.norm(ours) * self.common_norm) + 1e-5  # rounding
 
         def add_common(entries: np.ndarray) -> np.ndarray:
             of, term, level = self.common.read(entries)
