@@ -58,13 +58,14 @@ class Lists:
     values: np.ndarray
 
     @staticmethod
-    def build(rows: np.ndarray, places: np.ndarray, values: np.ndarray, size: int) -> Lists:
-        """Every task holds the lists, so they take the smallest types that fit."""
+    def build(rows: np.ndarray, places: np.ndarray, counts: np.ndarray, size: int) -> Lists:
+        """Values are the logarithms of ``counts``, plus one. Every task holds the lists, so they take the smallest types that fit."""
         small = lambda x: x.astype(np.min_scalar_type(int(x.max(initial=0))))
         order = np.argsort(rows, kind="stable")
-        values, codes = np.unique(values, return_inverse=True)
+        known = np.flatnonzero(np.bincount(counts)) if len(counts) else np.empty(0, np.int64)
+        codes = np.searchsorted(known, counts)
         at = np.append(0, np.cumsum(np.bincount(rows, minlength=size)))
-        return Lists(at.astype(np.int32 if at[-1] < 1 << 31 else np.int64), small(places)[order], small(codes)[order], values)
+        return Lists(at.astype(np.int32 if at[-1] < 1 << 31 else np.int64), small(places)[order], small(codes)[order], 1 + np.log(known))
 
     def read(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For all that ``rows`` hold: the number of the row among them, place and value."""
@@ -106,20 +107,26 @@ class ExampleIndex:
             return int(places[uses[places].argmax()]), vector[0]
 
         entries = sorted(found, key=most_used)  # so a block's entries share terms
+        # The driver builds this beside Spark, so intermediate arrays stay small.
         places = np.frombuffer(b"".join(p for p, _ in entries), np.int32)
-        level = 1 + np.log(np.frombuffer(b"".join(n for _, n in entries), np.int32))
+        count = np.frombuffer(b"".join(n for _, n in entries), np.int32)
         entry = np.repeat(np.arange(len(entries), dtype=np.int32), [len(p) // 4 for p, _ in entries])
         often = uses >= max(_COMMON * len(entries), 1)
         row = np.where(often, np.cumsum(often) - 1, -1).astype(np.int32)
-        norm = np.sqrt(np.bincount(entry, (level * worth[places]) ** 2, len(entries)))
-        common = often[places]
+        rare = ~often[places]
+        rare_lists = Lists.build(places[rare], entry[rare], count[rare], len(terms))
+        common = ~rare
+        norm = np.bincount(entry[rare], ((1 + np.log(count[rare])) * worth[places[rare]]) ** 2, len(entries))
+        places, count, entry = row[places[common]], count[common], entry[common]
+        weight = (1 + np.log(count)) * worth[often][places]
+        common_norm = np.bincount(entry, weight ** 2, len(entries))
+        norm = np.sqrt(norm + common_norm)
+        common_norm = np.sqrt(common_norm) / norm
         largest = np.zeros((int(often.sum()), -(-len(entries) // _BLOCK)), np.float32)
-        np.maximum.at(largest, (row[places[common]], entry[common] // _BLOCK),
-                      (level * worth[places] / norm[entry])[common].astype(np.float32))
-        common_norm = np.sqrt(np.bincount(entry[common], ((level * worth[places])[common]) ** 2, len(entries))) / norm
+        np.maximum.at(largest, (places, entry // _BLOCK), (weight / norm[entry]).astype(np.float32))
         n, toxic, ids = np.array([found[v] for v in entries], np.int64).reshape(-1, 3).T
-        return ExampleIndex(terms, worth, row, Lists.build(places[~common], entry[~common], level[~common], len(terms)),
-                            Lists.build(entry[common], row[places[common]], level[common], len(entries)), norm, largest, common_norm, n, toxic, ids, plain_rate)
+        return ExampleIndex(terms, worth, row, rare_lists, Lists.build(entry, places, count, len(entries)), norm, largest, common_norm,
+                            n, toxic, ids, plain_rate)
 
     def nearest(self, places: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` entries with the largest cosine above 0, and these cosines, in order."""
