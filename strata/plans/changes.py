@@ -59,7 +59,8 @@ def correct_delivery_day(spark: SparkSession, layout: M.Layout, table: str, day:
 
     Other days aren't touched. Silver is recomputed for the ids that either version of the day holds, from all days, so
     a transaction that another day delivered too stays. The checkpoints stay as they are: later deliveries are picked up
-    as usual. Correcting a day again with the same files changes nothing.
+    as usual. Correcting a day again with the same files changes nothing. The faulty files stay in storage; ``bronze_rows``
+    reads the table without them.
     """
     location = layout.data(table)
     schema = LandingLog(spark, f"{layout.checkpoint(table)}.landing").schema
