@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.tables import renamed
 from strata.llm.words import NON_LETTERS, text_slices
 
 UNDETERMINED = "und"
@@ -127,7 +128,7 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(c for c, _ in rest), pa.array(names[best], pa.string()), pa.array(score)],
                                                  [*(n for _, n in rest), "lang_pred", "score"])
 
-    docs = docs.drop("lang_pred", "score", "has_letter")
+    docs, columns = renamed(docs.drop("lang_pred", "score"), ["text"])
     schema = docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.withColumn("has_letter", has_letter).mapInArrow(predict, schema)
+    return docs.withColumn("has_letter", has_letter).mapInArrow(predict, schema).select(*columns, "lang_pred", "score")

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.tables import renamed
+
 _WORD = r"([^\x20\x09-\x0D]+)"
 _SPACES = " \t\n\x0b\f\r"
 _WINDOW = 8
@@ -64,7 +66,8 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_upper": without(upper).cast("bigint"), "n_letters": without(upper + upper.lower()).cast("bigint"),
         "n_ends": without(".!?").cast("bigint"),
     }
-    return docs.withColumn("quality_counts", counts).withColumns(measured).drop("quality_counts")
+    docs, columns = renamed(docs.drop(*measured), ["text"])
+    return docs.withColumn("quality_counts", counts).withColumns(measured).select(*columns, *measured)
 
 
 def base_failed() -> Column:

@@ -53,29 +53,30 @@ def plan_copies(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
 
     ``docs`` has ``doc_id``, ``source`` and ``text``, or the column ``size`` names if sizes are at hand. Other columns
     stay, and those that are added replace their namesakes. NULL sources form one source; NULL and empty texts have size 0. Repeated rows are
-    separate documents. The same rows and ``seed`` give the same mix. A source is ranked in blocks by size and
-    a hash of the id (``spread`` per size class), so no task holds a whole source.
+    separate documents. The same rows and ``seed`` give the same mix: equal ids and sizes are ranked by the text's hash. A source is
+    ranked in blocks by size and a hash of id and text (``spread`` per size class), so no task holds a whole source.
     """
-    docs = docs.withColumn("size", F.col(size) if size else word_count(F.col("text")))
+    docs = docs.withColumn("size", F.col(size) if size else word_count(F.col("text"))).drop("source_size", "target", "copies")
+    docs, columns = renamed(docs, ["doc_id", "source", "size", "text"])
+    identity = [c for c in ("doc_id", "text") if c in docs.columns]
     keys = ["source", "mix_class", "mix_salt"]
-    docs = (docs.drop("source_size", "target", "copies")
+    docs = (docs.withColumn("mix_hash", F.xxhash64(*identity))
             .withColumn("mix_class", F.floor(8 * F.log2(F.col("size") + 1)).cast("int"))
-            .withColumn("mix_salt", F.pmod(F.xxhash64("doc_id"), F.lit(spread)).cast("int")))
+            .withColumn("mix_salt", F.pmod("mix_hash", F.lit(spread)).cast("int")))
     blocks = saved(docs.groupBy(*keys).agg(F.count("*").alias("docs"), F.sum("size").alias("words")), "mix-blocks")
     targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, cap)
     before = Window.partitionBy("source").orderBy("mix_class", "mix_salt").rowsBetween(Window.unboundedPreceding, -1)
     starts = (blocks.withColumn("mix_start", F.coalesce(F.sum("docs").over(before), F.lit(0)))
               .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
               .select(*(F.col(k).alias(f"mix_of_{k}") for k in keys), "mix_start", "source_size", "target"))
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("size", "doc_id")) - 1
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("size", "doc_id", "mix_hash")) - 1
     ranked = docs.withColumn("mix_rank", rank)
     on = [F.col(k).eqNullSafe(F.col(f"mix_of_{k}")) for k in keys]
     rate = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") * _UNIT)).otherwise(0)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(_UNIT))
     reached = offset + (F.col("mix_start") + F.col("mix_rank")) * rate
     copies = F.shiftright(reached + rate, 20) - F.shiftright(reached, 20)
-    return (ranked.join(starts, on).withColumn("copies", copies.cast("int"))
-            .drop("mix_class", "mix_salt", "mix_rank", "mix_start", *(f"mix_of_{k}" for k in keys)))
+    return ranked.join(starts, on).select(*columns, "source_size", "target", copies.cast("int").alias("copies"))
 
 
 def mix_sources(docs: DataFrame, **settings) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from strata.llm import (
     chat_format, embedding_graph, language_filters, merge_replay, minhash_groups, ngram_automaton, quality_votes,
@@ -18,7 +19,8 @@ from tests.conftest import spark, scratch  # the same fixtures
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-ODD = [None, "", " ", "a  b", "\n\n x \n y  ", "aaaaaaa aaaa", "<|endoftext|> ok", "日本語 🙂🙂", "é" * 50, "word " * 3000, "a\x00b"]
+ODD = [None, "", " ", "a  b", "\n\n x \n y  ", "aaaaaaa aaaa", "<|endoftext|> ok", "日本語 🙂🙂", "é" * 50, "word " * 3000, "a\x00b",
+       "word, word. word word! it's naïve; naïve ǅa, x., 12, a²: ok?"]
 
 
 @pytest.fixture(scope="module")
@@ -156,6 +158,18 @@ def test_mix_reaches_targets(spark, docs):
     assert source_mix.mix_sources(docs).columns == docs.columns and source_mix.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_columns_of_any_name_pass_and_ties_keep_their_order(spark):
+    names = ["has_letter", "mix_salt", "mix_hash", "mix_class", "quality_counts"]
+    rows = [(7, f"same size {i % 50}", "a", *names) for i in range(200)]
+    frame = spark.createDataFrame(rows, "doc_id int, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    labelled = frame.select("text", "source", F.lit("xx").alias("lang"))
+    for out in (language_filters.identify(frame, language_filters.learn(labelled)), quality_votes.measure(frame), source_mix.plan_copies(frame)):
+        assert out.columns[:len(frame.columns)] == frame.columns and len(out.columns) > len(frame.columns)
+        assert all([row[n] for n in names] == names for row in out.collect())
+    mixed = [sorted(map(str, source_mix.mix_sources(rows).collect())) for rows in (frame, frame.orderBy(F.desc("text")).repartition(5))]
+    assert mixed[0] == mixed[1]
+
+
 def test_near_duplicates_equal_brute_force(spark, docs):
     def shingles(text):
         w = (text or "").encode().lower().split()
