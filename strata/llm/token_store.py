@@ -2,8 +2,8 @@
 
 Each row holds one document's ids as an integer list, which ORC stores with run-length
 encoding. Row indexes and a Bloom filter on ``doc_id`` let a reader skip stripes and row groups.
-Files keep ``part`` (their place in the order) and ``part_offset`` (ids before the document in its
-part), so a document's place in the whole stream needs only one sum per part.
+Files keep ``part`` (their place in the order), ``part_offset`` (ids before the document in its part)
+and ``n_ids``, so a document's place in the whole stream needs one sum per part and reads no ids.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from strata.llm.pieces import PieceEncoder, id_lists
 from strata.llm.words import text_slices
 
-STORE_SCHEMA = "doc_id bigint, part int, part_offset bigint, ids array<int>"
+STORE_SCHEMA = "doc_id bigint, part int, part_offset bigint, n_ids bigint, ids array<int>"
 
 
 @lru_cache(2)
@@ -68,7 +68,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 offset = int(before[-1])
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), pa.array(np.full(len(encoded), part, np.int32)),
-                     pa.array(before[:-1]), id_lists(encoded)], ["doc_id", "part", "part_offset", "ids"])
+                     pa.array(before[:-1]), pa.array(np.diff(before)), id_lists(encoded)],
+                    ["doc_id", "part", "part_offset", "n_ids", "ids"])
 
     (docs.select(F.col("doc_id").cast("bigint"), "text")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -83,7 +84,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     Filters on ``doc_id`` reach the ORC indexes when they are set on this frame's ``doc_id``.
     """
     rows = spark.read.schema(STORE_SCHEMA).orc(path)
-    parts = rows.groupBy("part").agg(F.sum(F.size("ids").cast("bigint")).alias("part_ids"))
+    parts = rows.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per part
     starts = parts.select("part", F.coalesce(F.sum("part_ids").over(before), F.lit(0)).alias("part_start"))
     # One short row per file that the writer made: small enough for every task at any corpus size.
