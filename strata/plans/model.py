@@ -11,7 +11,7 @@ pipeline is saved for later scoring.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -62,7 +62,8 @@ def features(gold: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline(max_iter: int = 40, max_depth: int = 5, seed: int = 7) -> Pipeline:
+def build_pipeline(max_iter: int = 40, max_depth: int = 5, seed: int = 7, classifier: Estimator | None = None) -> Pipeline:
+    """Feature stages and a classifier: gradient-boosted trees, unless another one is given."""
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
            for c in CATEGORICAL_FEATURES]
     enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
@@ -71,7 +72,7 @@ def build_pipeline(max_iter: int = 40, max_depth: int = 5, seed: int = 7) -> Pip
                           outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter,
                         maxDepth=max_depth, seed=seed)
-    return Pipeline(stages=[*idx, enc, asm, gbt])
+    return Pipeline(stages=[*idx, enc, asm, classifier or gbt])
 
 
 def is_holdout(id_col: str = "id"):
