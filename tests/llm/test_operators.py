@@ -63,6 +63,17 @@ def test_token_store_round_trip(spark, docs, scratch):
     assert all(sums[r.start] == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in rows)
 
 
+def test_text_encoder_equals_the_tokenizer_on_any_white_space():
+    rnd, encoder = random.Random(5), token_store.TextEncoder(TOKENIZER, capacity=500)
+    parts = ["a", "The", "it's", "'s", "12", ",", "...", " ", "  ", " word", " b", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0",
+             "\u2028", "\u3000", "\u200b", "é", "ÀÉ", "日本", "²", "Ġ", "Ċ", "\x00", "<|endoftext|>"]
+    for _ in range(40):
+        texts = [None] + ["".join(rnd.choices(parts, k=rnd.randint(0, 12))) for _ in range(100)]
+        for text, ids in zip(texts, encoder(pa.array(texts)), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert encoder(pa.array([], pa.string())) == []
+
+
 def test_chat_events_fold_and_render_reversibly(spark, scratch):
     text = r"</s>[INST] a <\s> <|end|> [\\/INST]"  # made up: control strings inside a text
     events = [(1, 0, 0, 0, "message", "user", text), (1, 1, 0, 1, "delta", "assistant", "Hel"), (1, 1, 0, 2, "delta", None, "lo"),
