@@ -95,3 +95,11 @@ def test_labels_come_from_reports_that_land_during_the_run(spark, scratch):
     for _ in range(2):  # a follower gets every row once
         silver.follow(lambda rows, _: seen.extend(r.id for r in rows.collect()), "follower", f"{scratch}/follower")
     assert sorted(seen) == [1, 2, 3, 4]
+
+
+def test_copies_within_a_batch_are_reduced_by_the_hashes_that_find_known_rows(spark, scratch):
+    rows = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (2, float("nan"), "a"), (2, float("nan"), "a"), (1, 0.0, "a")], "id int, x double, s string")
+    table = PartTable(spark, f"{scratch}/facts", hidden=ROW_HASHES)
+    append_unseen(table, rows, 1)
+    append_unseen(table, rows.union(spark.createDataFrame([(3, 1.0, "b"), (3, 1.0, "b")], rows.schema)), 2)
+    assert sorted((r.id, r.s) for r in table.read().collect()) == [(1, "a"), (1, "a"), (2, "a"), (3, "b")]
