@@ -5,10 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.changes import bag_changes
 from strata.sources import tables
 from strata.sources.files import stream_table
-from strata.sources.parts import ROW_HASHES, PartTable, row_hashes
+from strata.sources.parts import ROW_HASHES, PartTable, distinct_by_key, frequent_keys, row_hashes
 from strata.streaming.silver import append_unseen, label_facts_stream, merge_batch, upsert_dimension_stream
+from tests.test_plans import plan
 
 DAY = dt.date(2025, 3, 1)
 CUSTOMERS = "id bigint, name string, ingestion_date date"
@@ -103,3 +105,33 @@ def test_copies_within_a_batch_are_reduced_by_the_hashes_that_find_known_rows(sp
     append_unseen(table, rows, 1)
     append_unseen(table, rows.union(spark.createDataFrame([(3, 1.0, "b"), (3, 1.0, "b")], rows.schema)), 2)
     assert sorted((r.id, r.s) for r in table.read().collect()) == [(1, "a"), (1, "a"), (2, "a"), (3, "b")]
+
+
+def test_copies_of_a_frequent_key_are_reduced_and_unknown_rows_appended_once(spark, scratch):
+    rows = spark.createDataFrame([(7, "a")] * 300 + [(7, "b")] + [(i, "a") for i in range(100, 400)] * 2, "id bigint, memo string")
+    hot, _ = frequent_keys(rows, "id")
+    assert hot == [7]
+    for keys in (hot, []):
+        found = sorted(map(tuple, distinct_by_key(rows, keys).select("id", "memo").collect()))
+        assert found == sorted(map(tuple, rows.distinct().collect())) and len(found) == 302
+    table = PartTable(spark, f"{scratch}/facts", hidden=ROW_HASHES)
+    for version in (1, 2):
+        append_unseen(table, rows if version == 2 else rows.where("id < 200"), version, key="id")
+    assert table.read().count() == 302
+
+
+def test_stored_tables_are_compressed_well(spark, scratch):
+    table = PartTable(spark, f"{scratch}/packed")
+    table.commit(spark.range(3), F.lit("all"), 1)
+    assert all("zstd" in file for file in tables.list_files(spark, f"{scratch}/packed/data"))
+
+
+def test_changes_between_two_tables(spark):
+    schema = "id bigint, memo string"
+    before = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], schema)
+    after = spark.createDataFrame([(1, "a"), (2, None), (3, "d"), (3, "d")], schema)
+    for many in (1, 60):  # with few rows every key is a frequent one
+        others = spark.range(10, 10 + 10 * many).selectExpr("id", "'same' AS memo")
+        changes = bag_changes(before.union(others), after.union(others))
+        assert plan(changes).count("Exchange hashpartitioning") == 1
+        assert sorted(map(tuple, changes.collect())) == [("added", 2, 3, "d"), ("removed", 1, 1, "a"), ("removed", 1, 3, "c")]
