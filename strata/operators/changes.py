@@ -5,26 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.sources.parts import ROW_HASHES, row_hashes
+from strata.sources.parts import ROW_HASHES, frequent_keys, row_hashes
 
 
-def bag_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def bag_changes(before: DataFrame, after: DataFrame, key: str = "id") -> DataFrame:
     """One row per distinct row that the two frames hold in different numbers, with ``change`` and ``copies``.
 
     ``before`` less the ``removed`` copies plus the ``added`` ones is ``after``. NULL equals NULL. Both frames need the same
-    columns. Only hashes are shuffled to count the copies; whole rows are fetched for what changed.
+    columns. All rows are shuffled once, by ``key``; if some key has much of them, by their hashes, with copies reduced before.
     """
-    def hashed(frame: DataFrame) -> DataFrame:
-        return frame.select(*row_hashes(frame), "*")
-
-    counts = [hashed(frame).groupBy(*ROW_HASHES).agg((F.count("*") * sign).alias("copies")) for frame, sign in ((before, -1), (after, 1))]
-    net = counts[0].union(counts[1]).groupBy(*ROW_HASHES).agg(F.sum("copies").alias("copies"))
-
-    def changed(frame: DataFrame, name: str, which: DataFrame) -> DataFrame:
-        rows = hashed(frame).join(which, list(ROW_HASHES)).dropDuplicates(list(ROW_HASHES))
-        return rows.select(F.lit(name).alias("change"), F.abs("copies").alias("copies"), *(F.col(f"`{c}`") for c in before.columns))
-
-    return changed(before, "removed", net.where("copies < 0")).union(changed(after, "added", net.where("copies > 0")))
+    columns = [F.col(f"`{c}`") for c in before.columns]
+    both = before.select(*columns, F.lit(-1).alias("_n")).union(after.select(*columns, F.lit(1).alias("_n")))
+    hot, _ = frequent_keys(both, key)
+    hashed = (both if hot else both.repartition(key)).select("*", *row_hashes(before))
+    net = hashed.groupBy(*([] if hot else [key]), *ROW_HASHES).agg(
+        F.sum("_n").alias("_copies"), *(F.first(c).alias(f"_{i}") for i, c in enumerate(columns))).where("_copies != 0")
+    return net.select(F.when(F.col("_copies") > 0, "added").otherwise("removed").alias("change"), F.abs("_copies").alias("copies"),
+                      *(F.col(f"_{i}").alias(c) for i, c in enumerate(before.columns)))
 
 
 def apply_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
