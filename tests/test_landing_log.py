@@ -1,10 +1,13 @@
 """Ingest runs that look only into files no earlier run has met. All rows are made up for the tests."""
 
+import glob
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import types as T
 
 from strata.sources.landed import LandingLog, merged_type
+from strata.streaming import bronze
 from strata.streaming.bronze import ingest_csv, ingest_json, ingest_json_batches, read_batches
 
 
@@ -59,3 +62,12 @@ def test_rows_per_file_are_counted_without_reading_files_again(spark, scratch):
     ingest_json_batches(spark, f"{scratch}/land", f"{scratch}/out", f"{scratch}/log", f"{scratch}/ck", schema)
     log, rows = read_batches(spark, f"{scratch}/log")
     assert sorted(r.rows for r in log.collect()) == [1, 2, 3] and rows.count() == 6 and rows.columns == ["id", "ingestion_date"]
+
+
+def test_tasks_can_share_a_bronze_file(spark, scratch, monkeypatch):
+    monkeypatch.setattr(bronze, "ROW_GROUP", 100_000)
+    spark.range(50_000).selectExpr("id", "uuid() AS memo").coalesce(1).write.json(f"{scratch}/landing/ingestion_date=2025-03-01")
+    bronze.ingest_json(spark, f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ck")
+    files = [pq.ParquetFile(file) for file in glob.glob(f"{scratch}/bronze/*.parquet")]
+    assert sum(file.metadata.num_rows for file in files) == 50_000
+    assert max(file.metadata.num_row_groups for file in files) > 1
