@@ -26,6 +26,9 @@ NUMERIC_FEATURES = ("amount", "oldBalanceOrig", "newBalanceOrig", "oldBalanceDes
                     "diffOrig", "diffDest", "drain_ratio", "drains_origin", "empties_origin",
                     "dest_unchanged", "cross_border", "tag_count", "memo_length", "log_amount")
 CATEGORICAL_FEATURES = ("type", "channel", "os")
+# The gold columns that features and label are made of.
+GOLD_COLUMNS = ("id", "is_fraud", "amount", "oldBalanceOrig", "newBalanceOrig", "oldBalanceDest", "newBalanceDest", "diffOrig", "diffDest",
+                "countryOrig", "countryDest", "tags", "memo", "type", "device")
 
 
 def _finite(c):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.plans import medallion as M
 from strata.plans import model
 from strata.sources.parts import PartTable
-from strata.sources.tables import path_exists
+from strata.sources.tables import COMPRESSION, path_exists
 from strata.workspace import new_run_dir
 
 SCORES_SCHEMA = "month date, id bigint, is_fraud boolean, score double"
@@ -55,6 +55,7 @@ def monthly_fraud_scoring(spark: SparkSession, tables_dir: str, since: str = "20
     for row in months.collect():  # one row per calendar month
         begin = row.month.isoformat()
         known = f"{base}/known/{begin}"
-        M.gold_plan(spark, tables_dir, before=begin).write.parquet(known)  # fitting reads it many times
+        # Fitting reads it many times, but only these columns; the others are neither joined nor stored.
+        M.gold_plan(spark, tables_dir, before=begin).select(*model.GOLD_COLUMNS).write.parquet(known, compression=COMPRESSION)
         score_month(gold, spark.read.parquet(known), begin, scores, f"{base}/models")
     return scores.read()

@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from strata.plans import medallion, scoring
+from strata.plans import medallion, model, scoring
 from strata.sources.parts import PartTable
 from tests.test_laws import auc
 
@@ -28,3 +28,10 @@ def test_months_are_scored_by_what_was_known(spark, sf001):
     assert sorted(map(str, want.collect())) == sorted(map(str, found.drop("score").collect()))
     assert all(0 <= r.score <= 1 for r in rows)
     assert auc([(r.score, r.is_fraud) for r in rows]) >= 0.8
+
+
+def test_features_need_only_the_listed_columns(spark, sf0001):
+    gold = medallion.gold_plan(spark, sf0001)
+    few = gold.select(*model.GOLD_COLUMNS)
+    found, want = (sorted(map(str, model.features(rows).collect())) for rows in (few, gold))
+    assert "email" not in few.columns and found == want
