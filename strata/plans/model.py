@@ -22,6 +22,7 @@ from strata.plans import medallion as M
 from strata.workspace import new_run_dir
 
 HOLDOUT_MODULUS = 5
+TASK_ROWS = 250_000  # about 150 MB once unpacked for training
 NUMERIC_FEATURES = ("amount", "oldBalanceOrig", "newBalanceOrig", "oldBalanceDest", "newBalanceDest",
                     "diffOrig", "diffDest", "drain_ratio", "drains_origin", "empties_origin",
                     "dest_unchanged", "cross_border", "tag_count", "memo_length", "log_amount")
@@ -78,6 +79,21 @@ def build_pipeline(max_iter: int = 40, max_depth: int = 5, seed: int = 7, classi
     return Pipeline(stages=[*idx, enc, asm, classifier or gbt])
 
 
+def fit(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
+    """Fit all stages of ``pipeline``, the classifier on partitions of at most about ``TASK_ROWS`` rows.
+
+    Training keeps every partition's rows unpacked and reads them again in each pass, while a few compressed files can hold
+    very many rows.
+    """
+    *prepare, classifier = pipeline.getStages()
+    prepared = Pipeline(stages=prepare).fit(rows)
+    points = prepared.transform(rows).select("features", "label")
+    size = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count").alias("largest"), F.sum("count").alias("total")).first()
+    if (size.largest or 0) > TASK_ROWS:
+        points = points.repartition(-(-size.total // TASK_ROWS))
+    return PipelineModel([*prepared.stages, classifier.fit(points)])
+
+
 def is_holdout(id_col: str = "id"):
     return F.pmod(F.col(id_col), F.lit(HOLDOUT_MODULUS)) == 0
 
@@ -86,7 +102,7 @@ def train_and_score(gold: DataFrame, model_path: str) -> DataFrame:
     """Fit on the training ids, save the model, score the held-out rows."""
     feats = features(gold)
     train = feats.where(~is_holdout())
-    model = build_pipeline().fit(train)
+    model = fit(build_pipeline(), train)
     model.write().save(model_path)
     return score(PipelineModel.load(model_path), gold.where(is_holdout()))
 

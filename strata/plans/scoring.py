@@ -32,7 +32,7 @@ def score_month(gold: DataFrame, known: DataFrame, month: str, scores: PartTable
         while path_exists(spark, path := f"{models}/{month}.{run}"):
             run += 1
         forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=6, seed=7)
-        model.build_pipeline(classifier=forest).fit(model.features(known)).write().save(path)
+        model.fit(model.build_pipeline(classifier=forest), model.features(known)).write().save(path)
         scored = model.score(PipelineModel.load(path), of_month)
     else:
         scored = of_month.select("id", "is_fraud", F.lit(float(True in labels)).alias("score"))

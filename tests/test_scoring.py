@@ -2,6 +2,7 @@
 
 import datetime
 
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from strata.plans import medallion, model, scoring
@@ -35,3 +36,18 @@ def test_features_need_only_the_listed_columns(spark, sf0001):
     few = gold.select(*model.GOLD_COLUMNS)
     found, want = (sorted(map(str, model.features(rows).collect())) for rows in (few, gold))
     assert "email" not in few.columns and found == want
+
+
+def test_training_deals_out_the_rows_of_a_large_partition(spark, sf0001, monkeypatch):
+    sizes = []
+
+    class Watched(RandomForestClassifier):
+        def fit(self, dataset, params=None):
+            sizes.extend(row["count"] for row in dataset.groupBy(F.spark_partition_id()).count().collect())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(model, "TASK_ROWS", 100)
+    rows = model.features(medallion.gold_plan(spark, sf0001)).coalesce(1)
+    fitted = model.fit(model.build_pipeline(classifier=Watched(featuresCol="features", labelCol="label", numTrees=2, seed=7)), rows)
+    assert sum(sizes) == rows.count() > 500 and max(sizes) <= 110
+    assert fitted.transform(rows).count() == sum(sizes)
