@@ -124,8 +124,8 @@ def _replay(rank_file: str) -> MergeReplay:
     return MergeReplay(read_ranks(rank_file))
 
 
-@lru_cache(2)
 def _encoder(rank_file: str) -> PieceEncoder:
+    """An encoder for one task. It isn't kept for later ones: its remembered words would fill the worker's memory."""
     replay, pattern = _replay(rank_file), regex.compile(SPLIT_PATTERN)
 
     def texts(values: list[str]) -> list[bytes]:

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, round trips and held-out accuracy, on small made-up rows."""
 
+import gc
 import os
 import random
 import zlib
@@ -47,6 +48,15 @@ def test_merge_replay_equals_reference_encoder(spark, docs):
     assert sorted(map(str, both)) == sorted(map(str, rows))
 
 
+def test_workers_keep_no_remembered_words_after_encoding(spark, docs):
+    def kept(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(type(o).__name__ == "PieceEncoder" and bool(o.known) for o in gc.get_objects())]})
+
+    assert merge_replay.encode(docs.repartition(8), RANKS).where("size(ids) > 0").count() > 0
+    assert {row.n for row in spark.range(0, 8, 1, 8).mapInArrow(kept, "n bigint").collect()} == {0}
+
+
 def test_token_store_round_trip(spark, docs, scratch):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(TOKENIZER)
