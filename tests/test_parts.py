@@ -9,7 +9,7 @@ from strata.operators.changes import bag_changes
 from strata.sources import tables
 from strata.sources.files import stream_table
 from strata.sources.parts import ROW_HASHES, PartTable, distinct_by_key, frequent_keys, row_hashes
-from strata.streaming.silver import append_unseen, label_facts_stream, merge_batch, upsert_dimension_stream
+from strata.streaming.silver import add_batch, append_unseen, label_facts_stream, merge_batch, merge_waiting, reduce_dimension, upsert_dimension_stream
 from tests.test_plans import plan
 
 DAY = dt.date(2025, 3, 1)
@@ -33,6 +33,24 @@ def test_one_customer_rewrites_one_part_and_a_replay_nothing(spark, scratch):
         table.is_done(rows, 1)
 
 
+def test_many_small_batches_rewrite_a_dimension_a_few_times(spark, scratch):
+    table = PartTable(spark, f"{scratch}/dim", hidden=("ingestion_date",), merge=lambda rows: reduce_dimension(rows, keep_day=True))
+    table.create(spark.createDataFrame([], CUSTOMERS).schema)
+    merges, expected = 0, {}
+    for version in range(1, 13):
+        day = DAY + dt.timedelta(version)
+        new = {i: f"{version}" for i in (*range(20), 100 + version)}
+        before = {part: table._newest()["parts"][part] for part in table.parts() if part not in table.waiting()}
+        add_batch(table, spark.createDataFrame([(i, name, day) for i, name in new.items()], CUSTOMERS), version, "id", (), 4)
+        merges += any(table._newest()["parts"].get(part) != folder for part, folder in before.items()) or not before
+        expected |= new
+        assert {r.id: r.name for r in table.read().collect()} == expected and table.read().count() == len(expected)
+    assert merges == 3 and len(table.waiting()) == 5
+    merge_waiting(table, "id", (), 4)
+    assert not table.waiting() and len(table.parts()) == 4 and table.version() == 12
+    assert {r.id: r.name for r in PartTable(spark, f"{scratch}/dim").read().collect()} == expected
+
+
 def test_dimension_goes_on_after_bronze_gains_a_column(spark, scratch):
     tables.ensure_database(spark, "growth_test", f"{scratch}/db")
     day2 = DAY + dt.timedelta(1)
